@@ -55,14 +55,16 @@ def transcript_catalog(features: DataFrame, islands: DataFrame | None, build: st
                    F.coalesce("Exon_count", F.lit(0)).cast("bigint").alias("Exon_count")))
     if islands is None:
         return cat.withColumn("Transcript_problematic_regions_Overlap", F.lit(0.0))
+    # Coverage is a property of the interval, so it is computed once per distinct
+    # interval and joined back many-to-one; repeated transcript IDs cannot fan out.
     keyed = cat.withColumn("_chr", G.add_chr("Chr"))
-    items = keyed.select("Transcript_ID", "_chr", "Start", "Stop")
-    cov = I.coverage_fraction(items, islands, ["Transcript_ID"],
+    items = keyed.select("_chr", "Start", "Stop").distinct()
+    cov = I.coverage_fraction(items, islands, ["_chr", "Start", "Stop"],
                               "Transcript_problematic_regions_Overlap", chr_col="_chr",
                               start="Start", end="Stop", convention="closed_vs_bed")
-    return keyed.join(cov.select("Transcript_ID", "Transcript_problematic_regions_Overlap"),
-                      on="Transcript_ID", how="left").drop("_chr").select(
-        *cat.columns, "Transcript_problematic_regions_Overlap")
+    return keyed.join(cov, on=["_chr", "Start", "Stop"], how="left").select(
+        *cat.columns, F.coalesce("Transcript_problematic_regions_Overlap", F.lit(0.0))
+        .alias("Transcript_problematic_regions_Overlap"))
 
 
 def transcripts_for_annotation(features: DataFrame, build: str = "GRCh38") -> DataFrame:

@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 from cnvloom.functions import genomic as G
 from cnvloom.operators import burden as B
 from cnvloom.operators import calls as C
+from cnvloom.operators import clusters as CL
 from cnvloom.operators import cohort as CH
 from cnvloom.operators import genesets as D
 from cnvloom.operators import intervals as I
+from cnvloom.operators import model as M
 from cnvloom.operators import population as P
 from cnvloom.operators import profile as PR
 from cnvloom.operators import recurrent as R
 from cnvloom.operators import regions as RG
 from cnvloom.operators import transcripts as TX
 from cnvloom.plans.cohort import Cohort
+from cnvloom.plans.pipeline import annotate_cohort as _annotate_cohort
 from cnvloom.session import new_work_dir
 from cnvloom.sources import io
 
@@ -433,3 +436,21 @@ def gene_set_build(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     written = spark.read.parquet(path)
     io.write_tsv(written.orderBy("rCNV_ID"), f"{out}/gene_sets.tsv", header=True, single_file=True)
     return written
+
+
+# ---- clusters, model and the whole run ------------------------------------------------
+
+def cnv_region_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of unique variants under 50% reciprocal overlap."""
+    return CL.variant_clusters(Cohort(spark, data_dir).variants)
+
+
+def call_support_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out probability that a second caller confirms each call."""
+    return M.call_support_scores(Cohort(spark, data_dir).cnv_db)
+
+
+def annotate_cohort(spark: SparkSession, data_dir: str, build: str = "GRCh38",
+                    out_dir: str | None = None) -> DataFrame:
+    """Whole cohort run for one build; returns the manifest of written tables."""
+    return _annotate_cohort(spark, data_dir, build, out_dir)
