@@ -172,7 +172,7 @@ WITH u AS (
   FROM constraint_metrics WHERE coalesce(canonical, false) AND gene_id LIKE 'ENS%'),
 r AS (SELECT *, row_number() OVER (ORDER BY LOEUF ASC NULLS LAST, gene_id, transcript) AS rank FROM u)
 SELECT rank, gene_id, transcript, LOEUF,
-       CAST(round_even(CAST(rank - 1 AS DECIMAL(18, 3)) / 1000, 0) AS INTEGER) + 1 AS window_id
+       CAST(round_even(CAST(rank - 1 AS DECIMAL(18, 3)) / 1000 + 1, 0) AS INTEGER) AS window_id
 FROM r"""
 
 GENE_SET_MEMBERS_SQL = """
