@@ -18,14 +18,14 @@ def _island_scan(source: str, keys: str, start: str, end: str) -> str:
     one label, so the result does not depend on how ties are ordered.
     """
     return f"""
-flagged AS (
+island_flags AS (
   SELECT *, coalesce({start} > max({end}) OVER (PARTITION BY {keys} ORDER BY {start}
              RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS is_new
   FROM {source}),
 labelled AS (
   SELECT *, max(CASE WHEN is_new THEN {start} END) OVER (PARTITION BY {keys} ORDER BY {start}
              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS isl
-  FROM flagged)"""
+  FROM island_flags)"""
 
 _NORMALIZED_CALLS = f"""
 norm AS (
@@ -241,6 +241,278 @@ SELECT t.Transcript_ID, CAST(coalesce(sh.shared, 0) AS DOUBLE) / (t.e - t.s + 1)
        AS Transcript_problematic_regions_Overlap
 FROM t LEFT JOIN sh ON sh.Transcript_ID = t.Transcript_ID"""
 
+
+def _attr(key: str, col: str = "attribute") -> str:
+    return f"""regexp_extract({col}, '(?:^|;)\\s*{key}\\s+"([^"]*)"', 1)"""
+
+
+_TRANSCRIPTS = f"""
+tx AS (
+  SELECT build, seqname AS Chr, start AS tS, "end" AS tE, strand AS Strand,
+         {_attr("transcript_id")} AS Transcript_ID, {_attr("gene_id")} AS Gene_ID,
+         {_attr("gene_name")} AS Gene_Name, {_attr("transcript_biotype")} AS BIOTYPE,
+         {_attr("transcript_source")} AS Transcript_source,
+         regexp_matches(attribute, '(?:^|;)\\s*tag\\s+"Ensembl_canonical"') AS CANONICAL,
+         regexp_matches(attribute, '(?:^|;)\\s*tag\\s+"MANE_Select"') AS MANE
+  FROM gene_models WHERE feature = 'transcript')"""
+
+_CATALOG = f"""
+{_TRANSCRIPTS},
+exon_n AS (
+  SELECT {_attr("transcript_id")} AS Transcript_ID, count(*) AS n
+  FROM gene_models WHERE build = 'GRCh38' AND feature = 'exon' GROUP BY 1),
+tx_iv AS (SELECT DISTINCT Chr, tS, tE FROM tx WHERE build = 'GRCh38'),
+tx_cov AS (
+  SELECT t.Chr, t.tS, t.tE, sum(greatest(0, least(t.tE, m."End") - greatest(t.tS - 1, m.Start))) AS shared
+  FROM tx_iv t JOIN merged m
+    ON m.GenomeVersion = 'GRCh38' AND m.Chr = 'chr' || t.Chr AND m.Start <= t.tE AND m."End" >= t.tS
+  GROUP BY ALL),
+catalog AS (
+  SELECT t.Chr, t.tS AS Start, t.tE AS Stop, t.Gene_ID, t.Gene_Name, t.Transcript_ID,
+         t.BIOTYPE AS Transcript_biotype, t.Transcript_source, coalesce(e.n, 0) AS Exon_count,
+         CAST(coalesce(c.shared, 0) AS DOUBLE) / (t.tE - t.tS + 1) AS Transcript_problematic_regions_Overlap
+  FROM tx t LEFT JOIN exon_n e ON e.Transcript_ID = t.Transcript_ID
+  LEFT JOIN tx_cov c ON c.Chr = t.Chr AND c.tS = t.tS AND c.tE = t.tE
+  WHERE t.build = 'GRCh38')"""
+
+TRANSCRIPT_CATALOG_SQL = f"""
+WITH {_MERGED_REGIONS}, {_CATALOG}
+SELECT * FROM catalog"""
+
+TRANSCRIPT_HITS_SQL = f"""
+WITH {_NORMALIZED_CALLS}, {_TRANSCRIPTS},
+v AS (SELECT * FROM variants WHERE "End" - Start + 1 <= 100000000),
+h AS (
+  SELECT v.CNV_ID, t.Transcript_ID, t.Gene_ID, t.Gene_Name, t.BIOTYPE, t.CANONICAL, t.MANE, t.Strand,
+         greatest(0, least(v."End", t.tE) - greatest(v.Start, t.tS) + 1) AS overlap_bp, t.tS, t.tE
+  FROM v JOIN tx t ON t.build = 'GRCh38' AND 'chr' || t.Chr = v.Chr
+   AND v.Start <= t.tE + 5000 AND v."End" >= t.tS - 5000)
+SELECT CNV_ID, Transcript_ID, Gene_ID, Gene_Name, BIOTYPE, CANONICAL, MANE, Strand, overlap_bp,
+       CASE WHEN overlap_bp > 0 THEN round(100.0 * overlap_bp / (tE - tS + 1), 2) END AS OverlapPC
+FROM h
+UNION ALL
+SELECT CNV_ID, NULL, NULL, NULL, NULL, NULL, NULL, NULL, 0, NULL
+FROM v WHERE CNV_ID NOT IN (SELECT CNV_ID FROM h)"""
+
+_AF38 = ["AF_nfe", "AF_afr", "AF_amr", "AF_fin", "AF_sas", "AF_eas", "AF_asj"]
+_AF37 = ["AFR_AF", "AMR_AF", "EAS_AF", "EUR_AF"]
+
+
+def _af_entries(keys: list[str]) -> str:
+    items = ", ".join(
+        f"{{'key': '{k}', 'value': TRY_CAST(trim(CASE WHEN regexp_matches(INFO, '(?:^|;){k}=') "
+        f"THEN regexp_extract(INFO, '(?:^|;){k}=([^;]*)', 1) END) AS DOUBLE)}}" for k in keys)
+    return f"map_from_entries(list_filter([{items}], lambda x: x.value IS NOT NULL))"
+
+
+_SITES = f"""
+sites AS (
+  SELECT ID, build, CASE WHEN CHROM LIKE 'chr%' THEN CHROM ELSE 'chr' || CHROM END AS Chr,
+         POS AS Start, TRY_CAST(regexp_extract(INFO, '(?:^|;)END=([^;]*)', 1) AS BIGINT) AS "End",
+         regexp_extract(INFO, '(?:^|;)SVTYPE=([^;]*)', 1) AS Type, FILTER,
+         CASE WHEN build = 'GRCh38' THEN {_af_entries(_AF38)}
+              WHEN build = 'GRCh37' THEN {_af_entries(_AF37)} END AS af
+  FROM sv_sites WHERE regexp_extract(INFO, '(?:^|;)SVTYPE=([^;]*)', 1) IN ('DEL', 'DUP'))"""
+
+SV_SITES_PARSED_SQL = f"""
+WITH {_SITES}
+SELECT * FROM sites"""
+
+_MATCHES = f"""
+{_SITES},
+matches AS (
+  SELECT v.CNV_ID, s.ID, least(v."End", s."End") - greatest(v.Start, s.Start) + 1 AS shared, s.af,
+         list_max(map_values(s.af)) AS max_af
+  FROM variants v JOIN sites s
+    ON s.build = 'GRCh38' AND s.Chr = v.Chr AND s.Type = v.Type AND s.Start <= v."End" AND s."End" >= v.Start
+  WHERE 100 * (least(v."End", s."End") - greatest(v.Start, s.Start) + 1)
+        >= 70 * greatest(v."End" - v.Start + 1, s."End" - s.Start + 1))"""
+
+RECIPROCAL_MATCHES_SQL = f"""
+WITH {_NORMALIZED_CALLS}, {_MATCHES}
+SELECT * FROM matches"""
+
+VARIANT_MAX_AF_SQL = f"""
+WITH {_NORMALIZED_CALLS}, {_MATCHES}
+SELECT v.CNV_ID, coalesce(max(m.max_af), 0.0) AS Gnomad_Max_AF, count(m.ID) AS n_sites
+FROM variants v LEFT JOIN matches m ON m.CNV_ID = v.CNV_ID GROUP BY v.CNV_ID"""
+
+_FREQ_COLS = [f"gnomad_AF_{p}" for p in ("nfe", "afr", "amr", "fin", "sas", "eas", "asj")]
+_ANN_COLS = ["Location", "Allele", "Gene", "Feature", "Consequence", "BIOTYPE", "CANONICAL", "MANE",
+             "EXON", "INTRON", "OverlapPC"] + _FREQ_COLS
+_SINGLE = "^\\s*(\\d+)\\s*/\\s*(\\d+)\\s*$"
+_SPAN = "^\\s*(\\d+)\\s*-\\s*(\\d+)\\s*/\\s*(\\d+)\\s*$"
+
+_ANNOTATIONS = f"""
+raw AS (SELECT {", ".join(f"nullif({c}, '-') AS {c}" for c in _ANN_COLS)} FROM raw_annotations),
+ann AS (
+  SELECT regexp_replace(Location || '_' || upper(substr(Allele, 1, 3)), '[:|\\-]', '_', 'g') AS CNV_ID,
+         Location, upper(substr(Allele, 1, 3)) AS Allele, Gene AS Gene_ID, Feature AS Transcript_ID,
+         string_split(Consequence, ',') AS Consequence, BIOTYPE,
+         CASE WHEN Feature IS NULL THEN NULL ELSE coalesce(contains(CANONICAL, 'YES'), false) END AS CANONICAL,
+         MANE, EXON, INTRON,
+         CASE WHEN regexp_matches(EXON, '{_SINGLE}')
+                   AND TRY_CAST(regexp_extract(EXON, '{_SINGLE}', 2) AS DOUBLE) <> 0
+              THEN 1.0 / TRY_CAST(regexp_extract(EXON, '{_SINGLE}', 2) AS DOUBLE)
+              WHEN regexp_matches(EXON, '{_SPAN}')
+                   AND TRY_CAST(regexp_extract(EXON, '{_SPAN}', 3) AS DOUBLE) <> 0
+              THEN (abs(TRY_CAST(regexp_extract(EXON, '{_SPAN}', 2) AS DOUBLE)
+                        - TRY_CAST(regexp_extract(EXON, '{_SPAN}', 1) AS DOUBLE)) + 1)
+                   / TRY_CAST(regexp_extract(EXON, '{_SPAN}', 3) AS DOUBLE)
+              WHEN coalesce(contains(OverlapPC, '100'), false) THEN 1.0 END AS Exon_Overlap,
+         TRY_CAST(trim(OverlapPC) AS DOUBLE) / 100 AS Transcript_Overlap,
+         coalesce(greatest({", ".join(
+             f"list_max(list_transform(string_split({c}, ','), lambda x: TRY_CAST(trim(x) AS DOUBLE)))"
+             for c in _FREQ_COLS)}), 0.0) AS Gnomad_Max_AF
+  FROM raw)"""
+
+ANNOTATION_TABLE_SQL = f"""
+WITH {_ANNOTATIONS}
+SELECT * FROM ann"""
+
+_GENE_DB = f"""
+{_ANNOTATIONS}, {_CATALOG},
+gene_db AS (
+  SELECT a.*, TRY_CAST(trim(c.lof_oe_ci_upper) AS DOUBLE) AS LOEUF, k.Gene_Name,
+         k.Start AS Transcript_Start, k.Stop AS Transcript_Stop, k.Exon_count,
+         k.Transcript_problematic_regions_Overlap
+  FROM ann a LEFT JOIN constraint_metrics c ON c.transcript = a.Transcript_ID
+  LEFT JOIN catalog k ON k.Transcript_ID = a.Transcript_ID)"""
+
+GENE_DB_SQL = f"""
+WITH {_MERGED_REGIONS}, {_GENE_DB}
+SELECT * FROM gene_db"""
+
+_CNV_DB = f"""
+shares AS (
+  SELECT v.CNV_ID, sum(greatest(0, least(v."End", m."End") - greatest(v.Start, m.Start))) AS shared
+  FROM variants v JOIN merged m
+    ON m.GenomeVersion = 'GRCh38' AND m.Chr = v.Chr AND m.Start <= v."End" AND m."End" >= v.Start
+  GROUP BY v.CNV_ID),
+cnv_db AS (
+  SELECT nChr || '_' || c.Start || '_' || c."End" || '_' || nType AS CNV_ID, c.SampleID, nChr AS Chr,
+         c.Start, c."End", nType AS Type, c.Two_Algorithm_Overlap, c.Score, c.NumProbes, c.Caller,
+         c.Batch, c.called_at, c.Flags,
+         CAST(coalesce(s.shared, 0) AS DOUBLE) / (c."End" - c.Start + 1) AS problematic_regions_Overlap
+  FROM valid c LEFT JOIN shares s ON s.CNV_ID = nChr || '_' || c.Start || '_' || c."End" || '_' || nType)"""
+
+_FLAGGED = f"""
+{_CNV_DB},
+hits AS (
+  SELECT CNV_ID, Gene_ID, min(Allele) AS Type FROM gene_db
+  WHERE Exon_Overlap > 0 AND CANONICAL AND Gene_ID IS NOT NULL GROUP BY CNV_ID, Gene_ID),
+members AS (
+  SELECT DISTINCT rCNV_ID, trim(unnest(string_split(geneset_GRCh38, ','))) AS Gene_ID
+  FROM gene_sets WHERE geneset_GRCh38 IS NOT NULL),
+members2 AS (SELECT * FROM members WHERE Gene_ID <> ''),
+sizes AS (SELECT rCNV_ID, count(*) AS set_size FROM members2 GROUP BY rCNV_ID),
+set_hits AS (SELECT * FROM hits WHERE Gene_ID IN (SELECT Gene_ID FROM members2)),
+per_cnv AS (SELECT CNV_ID, count(DISTINCT Gene_ID) AS total_genes_per_CNV, min(Type) AS Type
+            FROM set_hits GROUP BY CNV_ID),
+counts AS (
+  SELECT h.CNV_ID, m.rCNV_ID, count(DISTINCT h.Gene_ID) AS matched_genes, any_value(z.set_size) AS set_size
+  FROM set_hits h JOIN members2 m ON m.Gene_ID = h.Gene_ID JOIN sizes z ON z.rCNV_ID = m.rCNV_ID
+  GROUP BY h.CNV_ID, m.rCNV_ID),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY CNV_ID ORDER BY set_size DESC, rCNV_ID) AS r
+  FROM counts WHERE matched_genes = set_size),
+full_matches AS (
+  SELECT b.CNV_ID, b.rCNV_ID, p.Type, b.matched_genes, p.total_genes_per_CNV,
+         b.set_size AS recurrent_total_genes
+  FROM best b JOIN per_cnv p ON p.CNV_ID = b.CNV_ID WHERE r = 1),
+flagged AS (
+  SELECT c.*, f.rCNV_ID || '_' || lower(f.Type) AS rCNV_ID
+  FROM cnv_db c LEFT JOIN full_matches f ON f.CNV_ID = c.CNV_ID),
+rcnv_counts AS (
+  SELECT l.rCNV_ID, count(DISTINCT f.SampleID) AS num_samples
+  FROM (SELECT rCNV_ID || '_del' AS rCNV_ID FROM gene_sets UNION ALL
+        SELECT rCNV_ID || '_dup' FROM gene_sets) l
+  LEFT JOIN flagged f ON f.rCNV_ID = l.rCNV_ID GROUP BY l.rCNV_ID)"""
+
+_ALL = f"WITH {_NORMALIZED_CALLS}, {_MERGED_REGIONS}, {_GENE_DB}, {_FLAGGED}"
+
+GENE_SET_FULL_MATCHES_SQL = f"""
+{_ALL}
+SELECT * FROM full_matches"""
+
+RECURRENT_FLAGGING_SQL = f"""
+{_ALL}
+SELECT * FROM flagged"""
+
+RECURRENT_SAMPLE_COUNTS_SQL = f"""
+{_ALL}
+SELECT * FROM rcnv_counts"""
+
+RCNV_CARRIER_RATES_SQL = f"""
+{_ALL}
+SELECT rCNV_ID, num_samples, (SELECT count(DISTINCT SampleID) FROM valid) AS cohort_samples,
+       num_samples / (SELECT count(DISTINCT SampleID) FROM valid) AS rate
+FROM rcnv_counts"""
+
+_SAMPLE_GENE_HITS = """
+sgh_join AS (
+  SELECT c.SampleID, g.Gene_ID, c.CNV_ID, c.Type, c.Two_Algorithm_Overlap, c.problematic_regions_Overlap
+  FROM cnv_db c JOIN (SELECT DISTINCT CNV_ID, Gene_ID FROM gene_db
+                      WHERE Exon_Overlap > 0 AND Gene_ID IS NOT NULL) g ON g.CNV_ID = c.CNV_ID),
+sgh AS (
+  SELECT SampleID, Gene_ID, CNV_ID, Type, Two_Algorithm_Overlap, problematic_regions_Overlap FROM (
+    SELECT *, row_number() OVER (PARTITION BY SampleID, Gene_ID
+                                 ORDER BY Type, CNV_ID, Two_Algorithm_Overlap DESC NULLS LAST) AS r
+    FROM sgh_join) WHERE r = 1),
+universe AS (
+  SELECT gene_id, gene, transcript, TRY_CAST(trim(lof_oe_ci_upper) AS DOUBLE) AS LOEUF
+  FROM constraint_metrics WHERE coalesce(canonical, false) AND gene_id LIKE 'ENS%'),
+n_hit AS (SELECT count(DISTINCT SampleID) AS N FROM sgh)"""
+
+SAMPLE_GENE_HITS_SQL = f"""
+{_ALL}, {_SAMPLE_GENE_HITS}
+SELECT * FROM sgh"""
+
+GENE_CARRIER_FREQUENCIES_SQL = f"""
+{_ALL}, {_SAMPLE_GENE_HITS}
+SELECT u.gene_id, u.transcript, u.LOEUF, t.cnv_type,
+       (SELECT count(*) FROM sgh WHERE sgh.Gene_ID = u.gene_id AND sgh.Type = t.cnv_type) AS freq,
+       (SELECT count(*) FROM sgh WHERE sgh.Gene_ID = u.gene_id AND sgh.Type = t.cnv_type)
+         / (SELECT N FROM n_hit) * 1000 AS carriers_per_1000
+FROM universe u, (SELECT 'DEL' AS cnv_type UNION ALL SELECT 'DUP') t"""
+
+BURDEN_REPORT_SQL = f"""
+{_ALL}, {_SAMPLE_GENE_HITS},
+ranked AS (
+  SELECT *, CAST(round_even(CAST(row_number() OVER (ORDER BY LOEUF ASC NULLS LAST, gene_id, transcript) - 1
+                                 AS DECIMAL(18, 3)) / 1000 + 1, 0) AS INTEGER) AS window_id
+  FROM universe),
+strata AS (
+  SELECT 'All CNVs' AS group_name, 'DEL' AS cnv_type, false AS q UNION ALL
+  SELECT 'All CNVs', 'DUP', false UNION ALL
+  SELECT 'Two_Algorithm_Overlap >= 0.5 ' || chr(10) || 'problematic_regions_Overlap < 0.5 ', 'DEL', true UNION ALL
+  SELECT 'Two_Algorithm_Overlap >= 0.5 ' || chr(10) || 'problematic_regions_Overlap < 0.5 ', 'DUP', true),
+cells AS (
+  SELECT r.window_id, r.LOEUF, s.group_name, s.cnv_type,
+         (SELECT count(*) FROM sgh WHERE sgh.Gene_ID = r.gene_id AND sgh.Type = s.cnv_type
+            AND (NOT s.q OR (sgh.Two_Algorithm_Overlap >= 0.5 AND sgh.problematic_regions_Overlap < 0.5))) AS freq
+  FROM ranked r, strata s)
+SELECT window_id, avg(LOEUF) AS mean_loeuf, avg(freq / (SELECT N FROM n_hit) * 1000) AS mean_freq,
+       stddev_samp(freq / (SELECT N FROM n_hit) * 1000) / sqrt(count(*)) AS sd_freq,
+       count(*) AS n_genes, count(*) FILTER (WHERE freq = 0) AS n_zero_freq, group_name, cnv_type
+FROM cells GROUP BY group_name, cnv_type, window_id"""
+
+CNV_MOST_CONSTRAINED_GENE_SQL = f"""
+WITH {_MERGED_REGIONS}, {_GENE_DB},
+g AS (SELECT * FROM gene_db WHERE Exon_Overlap > 0 AND CANONICAL)
+SELECT CNV_ID, count(DISTINCT Gene_ID) AS n_genes, min(LOEUF) AS min_loeuf,
+       arg_min(Gene_ID, (LOEUF, Gene_ID IS NULL, Gene_ID)) FILTER (WHERE LOEUF IS NOT NULL) AS Gene_ID
+FROM g GROUP BY CNV_ID"""
+
+RARE_EXONIC_CALLS_SQL = f"""
+{_ALL},
+c AS (SELECT DISTINCT SampleID, CNV_ID, Type FROM cnv_db
+      WHERE Two_Algorithm_Overlap >= 0.5 AND problematic_regions_Overlap < 0.5),
+g AS (SELECT CNV_ID, Gene_ID, arg_min(Gene_Name, (LOEUF IS NULL, LOEUF, Gene_Name)) AS Gene_Name,
+             min(LOEUF) AS LOEUF
+      FROM gene_db WHERE Exon_Overlap > 0 AND CANONICAL AND Gnomad_Max_AF < 0.01 GROUP BY CNV_ID, Gene_ID)
+SELECT c.SampleID, c.CNV_ID, g.Gene_ID, c.Type, g.Gene_Name, g.LOEUF FROM c JOIN g ON g.CNV_ID = c.CNV_ID"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_calls": VALID_CALLS_SQL,
@@ -264,4 +536,20 @@ REFERENCE_SQL = {
     "centromere_regions": CENTROMERE_REGIONS_SQL,
     "rcnv_loci_parsed": RCNV_LOCI_PARSED_SQL,
     "transcript_problem_overlap": TRANSCRIPT_PROBLEM_OVERLAP_SQL,
+    "transcript_catalog_build": TRANSCRIPT_CATALOG_SQL,
+    "transcript_hits": TRANSCRIPT_HITS_SQL,
+    "sv_sites_parsed": SV_SITES_PARSED_SQL,
+    "reciprocal_frequency_matches": RECIPROCAL_MATCHES_SQL,
+    "variant_max_population_af": VARIANT_MAX_AF_SQL,
+    "annotation_table_formatted": ANNOTATION_TABLE_SQL,
+    "gene_db_from_annotations": GENE_DB_SQL,
+    "gene_set_full_matches": GENE_SET_FULL_MATCHES_SQL,
+    "recurrent_flagging": RECURRENT_FLAGGING_SQL,
+    "recurrent_sample_counts": RECURRENT_SAMPLE_COUNTS_SQL,
+    "rcnv_carrier_rates": RCNV_CARRIER_RATES_SQL,
+    "sample_gene_hits": SAMPLE_GENE_HITS_SQL,
+    "gene_carrier_frequencies": GENE_CARRIER_FREQUENCIES_SQL,
+    "burden_report": BURDEN_REPORT_SQL,
+    "cnv_most_constrained_gene": CNV_MOST_CONSTRAINED_GENE_SQL,
+    "rare_exonic_calls": RARE_EXONIC_CALLS_SQL,
 }
