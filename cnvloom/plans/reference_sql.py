@@ -513,6 +513,302 @@ g AS (SELECT CNV_ID, Gene_ID, arg_min(Gene_Name, (LOEUF IS NULL, LOEUF, Gene_Nam
       FROM gene_db WHERE Exon_Overlap > 0 AND CANONICAL AND Gnomad_Max_AF < 0.01 GROUP BY CNV_ID, Gene_ID)
 SELECT c.SampleID, c.CNV_ID, g.Gene_ID, c.Type, g.Gene_Name, g.LOEUF FROM c JOIN g ON g.CNV_ID = c.CNV_ID"""
 
+
+GTF_FEATURES_SQL = f"""
+SELECT build, seqname AS Chr, feature, start, "end", strand,
+       {_attr("gene_id")} AS gene_id, {_attr("gene_name")} AS gene_name,
+       {_attr("gene_biotype")} AS gene_biotype, {_attr("transcript_id")} AS transcript_id,
+       {_attr("transcript_biotype")} AS transcript_biotype, {_attr("transcript_source")} AS transcript_source,
+       TRY_CAST(nullif({_attr("exon_number")}, '') AS BIGINT) AS exon_number,
+       regexp_matches(attribute, '(?:^|;)\\s*tag\\s+"Ensembl_canonical"') AS canonical,
+       regexp_matches(attribute, '(?:^|;)\\s*tag\\s+"MANE_Select"') AS mane
+FROM gene_models"""
+
+_PARTS = f"""
+hits AS (
+  SELECT v.CNV_ID, v.Start, v."End", v.Type, t.Transcript_ID, t.Gene_ID, t.BIOTYPE, t.CANONICAL,
+         t.Strand, t.tS, t.tE,
+         greatest(0, least(v."End", t.tE) - greatest(v.Start, t.tS) + 1) AS overlap_bp
+  FROM variants v JOIN tx t ON t.build = 'GRCh38' AND 'chr' || t.Chr = v.Chr
+   AND v.Start <= t.tE + 5000 AND v."End" >= t.tS - 5000
+  WHERE v."End" - v.Start + 1 <= 100000000),
+ex AS (
+  SELECT {_attr("transcript_id")} AS Transcript_ID, strand, start AS s, "end" AS e
+  FROM gene_models WHERE build = 'GRCh38' AND feature = 'exon'),
+num AS (
+  SELECT *,
+    row_number() OVER w AS k, count(*) OVER (PARTITION BY Transcript_ID) AS n,
+    lead(s) OVER w AS ns, lead(e) OVER w AS ne
+  FROM ex
+  WINDOW w AS (PARTITION BY Transcript_ID ORDER BY CASE WHEN strand = '-' THEN -s ELSE s END,
+                                                   CASE WHEN strand = '-' THEN -e ELSE e END)),
+parts AS (
+  SELECT Transcript_ID, 'exon' AS part, k, n, s, e FROM num
+  UNION ALL
+  SELECT Transcript_ID, 'intron', k, n - 1,
+         CASE WHEN strand <> '-' THEN e + 1 ELSE ne + 1 END,
+         CASE WHEN strand <> '-' THEN ns - 1 ELSE s - 1 END
+  FROM num WHERE ns IS NOT NULL
+  UNION ALL
+  SELECT {_attr("transcript_id")}, feature, NULL, NULL, start, "end" FROM gene_models
+  WHERE build = 'GRCh38' AND feature IN ('CDS', 'five_prime_utr', 'three_prime_utr')),
+flags AS (
+  SELECT h.CNV_ID, h.Transcript_ID,
+         min(CASE WHEN p.part = 'exon' THEN p.k END) AS elo, max(CASE WHEN p.part = 'exon' THEN p.k END) AS ehi,
+         min(CASE WHEN p.part = 'intron' THEN p.k END) AS ilo, max(CASE WHEN p.part = 'intron' THEN p.k END) AS ihi,
+         bool_or(p.part = 'CDS') AS cds, bool_or(p.part = 'five_prime_utr') AS utr5,
+         bool_or(p.part = 'three_prime_utr') AS utr3, bool_or(p.part = 'exon') AS exon
+  FROM hits h JOIN parts p ON p.Transcript_ID = h.Transcript_ID AND p.s <= h."End" AND p.e >= h.Start
+  WHERE h.overlap_bp > 0 AND p.s <= p.e
+  GROUP BY h.CNV_ID, h.Transcript_ID),
+nex AS (SELECT Transcript_ID, count(*) AS n FROM ex GROUP BY 1),
+ranges AS (
+  SELECT h.CNV_ID, h.Transcript_ID,
+         CASE WHEN f.elo IS NULL THEN NULL WHEN f.elo = f.ehi THEN f.elo || '/' || coalesce(x.n, 0)
+              ELSE f.elo || '-' || f.ehi || '/' || coalesce(x.n, 0) END AS EXON,
+         CASE WHEN coalesce(x.n, 0) <= 1 OR f.ilo IS NULL THEN NULL
+              WHEN f.ilo = f.ihi THEN f.ilo || '/' || (x.n - 1)
+              ELSE f.ilo || '-' || f.ihi || '/' || (x.n - 1) END AS INTRON,
+         coalesce(x.n, 0) AS n_exons
+  FROM (SELECT DISTINCT CNV_ID, Transcript_ID FROM hits WHERE overlap_bp > 0) h
+  LEFT JOIN flags f ON f.CNV_ID = h.CNV_ID AND f.Transcript_ID = h.Transcript_ID
+  LEFT JOIN nex x ON x.Transcript_ID = h.Transcript_ID)"""
+
+EXON_INTRON_RANGES_SQL = f"""
+WITH {_NORMALIZED_CALLS}, {_TRANSCRIPTS}, {_PARTS}
+SELECT * FROM ranges"""
+
+CONSEQUENCE_TERMS_SQL = f"""
+WITH {_NORMALIZED_CALLS}, {_TRANSCRIPTS}, {_PARTS},
+terms AS (
+  SELECT h.CNV_ID, h.Transcript_ID,
+    CASE WHEN h.overlap_bp = 0 THEN
+           [CASE WHEN (h.Strand = '-' AND h.Start > h.tE) OR (h.Strand <> '-' AND h."End" < h.tS)
+                 THEN 'upstream_gene_variant' ELSE 'downstream_gene_variant' END]
+         WHEN h.Start <= h.tS AND h."End" >= h.tE THEN
+           [CASE WHEN h.Type = 'DEL' THEN 'transcript_ablation' ELSE 'transcript_amplification' END]
+         ELSE [CASE WHEN h.Type = 'DEL' THEN 'feature_truncation' ELSE 'feature_elongation' END,
+               CASE WHEN f.cds THEN 'coding_sequence_variant' END,
+               CASE WHEN f.utr5 THEN '5_prime_UTR_variant' END,
+               CASE WHEN f.utr3 THEN '3_prime_UTR_variant' END,
+               CASE WHEN f.exon AND coalesce(h.BIOTYPE, '') <> 'protein_coding'
+                    THEN 'non_coding_transcript_exon_variant' END,
+               CASE WHEN f.ilo IS NOT NULL THEN 'intron_variant' END] END AS t
+  FROM hits h LEFT JOIN flags f ON f.CNV_ID = h.CNV_ID AND f.Transcript_ID = h.Transcript_ID)
+SELECT CNV_ID, Transcript_ID, list_sort(list_distinct(list_filter(t, lambda x: x IS NOT NULL))) AS Consequence
+FROM terms
+UNION ALL
+SELECT CNV_ID, NULL, ['intergenic_variant'] FROM variants
+WHERE "End" - Start + 1 <= 100000000 AND CNV_ID NOT IN (SELECT CNV_ID FROM hits)"""
+
+NATIVE_EXONIC_GENE_HITS_SQL = f"""
+WITH {_NORMALIZED_CALLS}, {_TRANSCRIPTS}, {_PARTS},
+j AS (
+  SELECT h.CNV_ID, h.Gene_ID, h.Transcript_ID, h.BIOTYPE, r.EXON, r.n_exons,
+         CAST(coalesce(nullif(regexp_extract(r.EXON, '^\\d+-(\\d+)/', 1), ''),
+                       regexp_extract(r.EXON, '^(\\d+)', 1)) AS BIGINT)
+         - CAST(regexp_extract(r.EXON, '^(\\d+)', 1) AS BIGINT) + 1 AS n_exons_hit
+  FROM hits h JOIN ranges r ON r.CNV_ID = h.CNV_ID AND r.Transcript_ID = h.Transcript_ID
+  WHERE h.CANONICAL AND h.overlap_bp > 0 AND r.EXON IS NOT NULL)
+SELECT CNV_ID, Gene_ID, arg_min(BIOTYPE, Transcript_ID) AS BIOTYPE,
+       arg_min(n_exons_hit, Transcript_ID) AS n_exons_hit,
+       arg_min(n_exons_hit / n_exons, Transcript_ID) AS exon_fraction
+FROM j GROUP BY CNV_ID, Gene_ID"""
+
+MULTI_REGION_COVERAGE_SQL = f"""
+WITH {_NORMALIZED_CALLS},
+sel AS (
+  SELECT Region, Chr, Start, "End" FROM genome_regions
+  WHERE GenomeVersion = 'GRCh38' AND Region IN ('problematic_regions', 'PAR1', 'PAR2', 'XTR')
+    AND Chr IN ({_CANONICAL})),
+{_island_scan("sel", "Region, Chr", "Start", '"End"')},
+isl AS (SELECT Region, Chr, min(Start) AS s, max("End") AS e FROM labelled GROUP BY Region, Chr, isl),
+sh AS (
+  SELECT v.CNV_ID, i.Region, sum(greatest(0, least(v."End", i.e) - greatest(v.Start, i.s))) AS shared
+  FROM variants v JOIN isl i ON i.Chr = v.Chr AND i.s <= v."End" AND i.e >= v.Start GROUP BY ALL)
+SELECT v.CNV_ID,
+  {", ".join(f"CAST(coalesce(sum(CASE WHEN sh.Region = '{r}' THEN sh.shared END), 0) AS DOUBLE) / any_value(v.\"End\" - v.Start + 1) AS {r}_Overlap" for r in ("problematic_regions", "PAR1", "PAR2", "XTR"))}
+FROM variants v LEFT JOIN sh ON sh.CNV_ID = v.CNV_ID GROUP BY v.CNV_ID"""
+
+SAMPLE_RCNV_CARRIERS_SQL = f"""
+{_ALL}
+SELECT SampleID, rCNV_ID, count(*) AS n_calls, list(DISTINCT CNV_ID ORDER BY CNV_ID) AS CNV_IDs,
+       max(Two_Algorithm_Overlap) AS best_support
+FROM flagged WHERE rCNV_ID IS NOT NULL GROUP BY SampleID, rCNV_ID"""
+
+_LOCI = """
+c AS (
+  SELECT rCNV_ID,
+    replace(regexp_replace(regexp_replace(GRCh37, '^\\s+|\\s+$', '', 'g'), '^(?i)chr', ''), ',', '') AS l37,
+    replace(regexp_replace(regexp_replace(GRCh38, '^\\s+|\\s+$', '', 'g'), '^(?i)chr', ''), ',', '') AS l38
+  FROM rcnv_loci),
+loci AS (
+  SELECT rCNV_ID, 'GRCh37' AS build, l37 AS l FROM c WHERE regexp_full_match(l37, '[^:\\s]+:\\d+-\\d+')
+  UNION ALL
+  SELECT rCNV_ID, 'GRCh38', l38 FROM c WHERE regexp_full_match(l38, '[^:\\s]+:\\d+-\\d+')),
+loci_iv AS (
+  SELECT rCNV_ID, build, regexp_extract(l, '^([^:]+):', 1) AS Chr,
+         CAST(regexp_extract(l, ':(\\d+)-', 1) AS BIGINT) AS Start,
+         CAST(regexp_extract(l, '-(\\d+)$', 1) AS BIGINT) AS "End"
+  FROM loci)"""
+
+_CANDIDATES = f"""
+{_LOCI}, {_TRANSCRIPTS},
+cand AS (
+  SELECT l.rCNV_ID, l.build, t.Transcript_ID, any_value(t.Gene_ID) AS Gene_ID, any_value(t.Chr) AS Chr,
+         any_value(t.tS) AS Start, any_value(t.tE) AS Stop,
+         max(100.0 * (least(l."End", t.tE) - greatest(l.Start, t.tS) + 1) / (t.tE - t.tS + 1)) AS OverlapPC
+  FROM loci_iv l JOIN tx t ON t.build = l.build AND t.Chr = l.Chr AND t.CANONICAL
+   AND t.BIOTYPE = 'protein_coding' AND t.tS <= l."End" AND t.tE >= l.Start
+  WHERE 100.0 * (least(l."End", t.tE) - greatest(l.Start, t.tS) + 1) / (t.tE - t.tS + 1) > 50
+  GROUP BY l.rCNV_ID, l.build, t.Transcript_ID)"""
+
+LOCUS_GENE_CANDIDATES_SQL = f"""
+WITH {_CANDIDATES}
+SELECT * FROM cand"""
+
+TRANSCRIPT_MATCH_AUDIT_SQL = f"""
+WITH {_CANDIDATES},
+d AS (SELECT DISTINCT build, Transcript_ID FROM cand)
+SELECT build, count(*) AS total,
+       count(*) FILTER (WHERE (build, Transcript_ID) IN (SELECT (build, Transcript_ID) FROM tx)) AS matched,
+       count(*) - count(*) FILTER (WHERE (build, Transcript_ID) IN (SELECT (build, Transcript_ID) FROM tx))
+         AS unmatched
+FROM d GROUP BY build"""
+
+GENE_SET_BUILD_SQL = f"""
+WITH {_MERGED_REGIONS}, {_CANDIDATES},
+civ AS (SELECT DISTINCT build, Transcript_ID, Chr, Start, Stop FROM cand),
+cov AS (
+  SELECT c.build, c.Transcript_ID,
+         coalesce(sum(CASE WHEN m.Start IS NOT NULL
+                           THEN greatest(0, least(c.Stop, m."End") - greatest(c.Start, m.Start)) END), 0)
+           / (any_value(c.Stop) - any_value(c.Start) + 1) AS f
+  FROM civ c LEFT JOIN merged m ON m.GenomeVersion = c.build AND m.Chr = 'chr' || c.Chr
+   AND m.Start <= c.Stop AND m."End" >= c.Start
+  GROUP BY c.build, c.Transcript_ID),
+kept AS (SELECT c.* FROM cand c JOIN cov v ON v.build = c.build AND v.Transcript_ID = c.Transcript_ID WHERE v.f < 0.5),
+sets AS (SELECT rCNV_ID, build, string_agg(DISTINCT Gene_ID, ',' ORDER BY Gene_ID) AS g FROM kept GROUP BY ALL),
+locus AS (SELECT rCNV_ID, build, min(Chr || ':' || Start || '-' || "End") AS t FROM loci_iv GROUP BY ALL)
+SELECT s38.rCNV_ID, l37.t AS GRCh37, l38.t AS GRCh38, s37.g AS geneset_GRCh37, s38.g AS geneset_GRCh38
+FROM sets s38 JOIN sets s37 ON s37.rCNV_ID = s38.rCNV_ID AND s37.build = 'GRCh37'
+LEFT JOIN locus l37 ON l37.rCNV_ID = s38.rCNV_ID AND l37.build = 'GRCh37'
+LEFT JOIN locus l38 ON l38.rCNV_ID = s38.rCNV_ID AND l38.build = 'GRCh38'
+WHERE s38.build = 'GRCh38' AND s38.g <> '' AND s37.g <> ''"""
+
+REGION_CATALOG_SQL = f"""
+WITH
+seg AS (SELECT build, chrom, chromStart AS s, chromEnd AS e FROM region_tracks WHERE track = 'segdups'),
+{_island_scan("seg", "build, chrom", "s", "e")},
+segm AS (SELECT build AS b, chrom AS Chr, min(s) AS s, max(e) AS e FROM labelled
+         WHERE chrom IN ({_CANONICAL}) GROUP BY build, chrom, isl),
+band AS (SELECT build, chrom, chromStart AS s, chromEnd AS e FROM region_tracks
+         WHERE track = 'cytoband' AND gieStain = 'acen' AND chrom IN ({_CANONICAL})),
+bflag AS (SELECT *, coalesce(s > max(e) OVER (PARTITION BY build, chrom ORDER BY s
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS nw FROM band),
+blab AS (SELECT *, max(CASE WHEN nw THEN s END) OVER (PARTITION BY build, chrom ORDER BY s
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS i2 FROM bflag),
+cen AS (SELECT build AS b, chrom AS Chr, min(s) AS s, max(e) AS e FROM blab GROUP BY build, chrom, i2),
+parts AS (
+  SELECT * FROM segm UNION ALL SELECT * FROM cen
+  UNION ALL SELECT build, chrom, chromStart, chromEnd FROM region_tracks WHERE track = 'gap' AND type = 'telomere'
+  UNION ALL SELECT build, chrom, chromStart, chromEnd FROM region_tracks
+            WHERE track IN ('exclusion_list', 'low_mappability', 'false_duplication')
+  UNION ALL SELECT 'GRCh38', 'chr6', 28510120, 33480577
+  UNION ALL SELECT 'GRCh37', 'chr6', 28477797, 33448354),
+pflag AS (SELECT *, coalesce(s > max(e) OVER (PARTITION BY b, Chr ORDER BY s
+            RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS nw FROM parts),
+plab AS (SELECT *, max(CASE WHEN nw THEN s END) OVER (PARTITION BY b, Chr ORDER BY s
+            RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS i3 FROM pflag)
+SELECT Chr, min(s) AS Start, max(e) AS "End", 'problematic_regions' AS Region, b AS GenomeVersion
+FROM plab GROUP BY b, Chr, i3
+UNION ALL
+SELECT * FROM (VALUES
+  ('chrX', 10001, 2781479, 'PAR1', 'GRCh38'), ('chrX', 155701383, 156030895, 'PAR2', 'GRCh38'),
+  ('chrX', 89140845, 93328068, 'XTR', 'GRCh38'), ('chrX', 60001, 2699520, 'PAR1', 'GRCh37'),
+  ('chrX', 154931044, 155260560, 'PAR2', 'GRCh37'), ('chrX', 88395845, 92583067, 'XTR', 'GRCh37'))"""
+
+# Profiled tables: flagged cnvDB and geneDB, with each column's profile kind.
+_PROFILED = {
+    "cnvDB": [("CNV_ID", "s"), ("SampleID", "s"), ("Chr", "s"), ("Start", "n"), ("End", "n"),
+              ("Type", "s"), ("Two_Algorithm_Overlap", "n"), ("Score", "n"), ("NumProbes", "n"),
+              ("Caller", "s"), ("Batch", "s"), ("called_at", "o"), ("Flags", "s"),
+              ("problematic_regions_Overlap", "n"), ("rCNV_ID", "s")],
+    "geneDB": [("CNV_ID", "s"), ("Location", "s"), ("Allele", "s"), ("Gene_ID", "s"),
+               ("Transcript_ID", "s"), ("Consequence", "l"), ("BIOTYPE", "s"), ("CANONICAL", "b"),
+               ("MANE", "s"), ("EXON", "s"), ("INTRON", "s"), ("Exon_Overlap", "n"),
+               ("Transcript_Overlap", "n"), ("Gnomad_Max_AF", "n"), ("LOEUF", "n"), ("Gene_Name", "s"),
+               ("Transcript_Start", "n"), ("Transcript_Stop", "n"), ("Exon_count", "n"),
+               ("Transcript_problematic_regions_Overlap", "n")],
+}
+_SOURCE = {"cnvDB": "flagged", "geneDB": "gene_db"}
+_KIND = {"n": "numeric", "s": "categorical", "b": "categorical", "l": "categorical", "o": "other"}
+
+
+def _ranges_rows() -> str:
+    parts = []
+    for t, cols in _PROFILED.items():
+        for c, k in cols:
+            lo = f'CAST(min("{c}") AS DOUBLE)' if k == "n" else "CAST(NULL AS DOUBLE)"
+            hi = f'CAST(max("{c}") AS DOUBLE)' if k == "n" else "CAST(NULL AS DOUBLE)"
+            parts.append(f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", '{_KIND[k]}' AS kind, "
+                         f"{lo} AS min_value, {hi} AS max_value, count(*) - count(\"{c}\") AS n_null "
+                         f"FROM {_SOURCE[t]}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _value_text(c: str, k: str) -> str:
+    if k == "b":
+        return f'CASE WHEN "{c}" THEN \'true\' WHEN NOT "{c}" THEN \'false\' END'
+    if k == "l":
+        return f"""CASE WHEN "{c}" IS NOT NULL THEN '[' || array_to_string("{c}", ',') || ']' END"""
+    return f'"{c}"'
+
+
+def _top_rows() -> str:
+    parts = []
+    for t, cols in _PROFILED.items():
+        for c, k in cols:
+            if k in ("s", "b", "l"):
+                parts.append(f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", {_value_text(c, k)} AS value "
+                             f"FROM {_SOURCE[t]}")
+    return "\nUNION ALL\n".join(parts)
+
+
+def _hist_rows() -> str:
+    parts = []
+    for t, cols in _PROFILED.items():
+        for c, k in cols:
+            if k == "n":
+                parts.append(f"SELECT '{t}' AS \"table\", '{c}' AS \"column\", CAST(\"{c}\" AS DOUBLE) AS x "
+                             f"FROM {_SOURCE[t]} WHERE \"{c}\" IS NOT NULL")
+    return "\nUNION ALL\n".join(parts)
+
+
+COLUMN_RANGES_SQL = f"""
+{_ALL}
+{_ranges_rows()}"""
+
+TOP_VALUES_SQL = f"""
+{_ALL},
+vals AS ({_top_rows()}),
+value_counts AS (SELECT "table", "column", value, count(*) AS count FROM vals GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY "table", "column"
+                                        ORDER BY count DESC, value ASC NULLS FIRST) AS rank FROM value_counts)
+SELECT "table", "column", CAST(rank AS INTEGER) AS rank, value, count FROM ranked WHERE rank <= 20"""
+
+NUMERIC_HISTOGRAMS_SQL = f"""
+{_ALL},
+vals AS ({_hist_rows()}),
+rng AS (SELECT "table", "column", min(x) AS lo, max(x) AS hi FROM vals GROUP BY ALL),
+binned AS (
+  SELECT v."table", v."column", r.lo, r.hi,
+         CAST(floor((v.x - r.lo) / CASE WHEN r.hi = r.lo THEN 1.0 ELSE (r.hi - r.lo) / 50 END) AS BIGINT) AS bin
+  FROM vals v JOIN rng r ON r."table" = v."table" AND r."column" = v."column")
+SELECT "table", "column", bin, any_value(lo) + bin * (any_value(hi) - any_value(lo)) / 50 AS bin_start,
+       count(*) AS count
+FROM binned GROUP BY "table", "column", bin"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "clean_calls": VALID_CALLS_SQL,
@@ -552,4 +848,17 @@ REFERENCE_SQL = {
     "burden_report": BURDEN_REPORT_SQL,
     "cnv_most_constrained_gene": CNV_MOST_CONSTRAINED_GENE_SQL,
     "rare_exonic_calls": RARE_EXONIC_CALLS_SQL,
+    "gtf_features": GTF_FEATURES_SQL,
+    "exon_intron_ranges": EXON_INTRON_RANGES_SQL,
+    "consequence_terms": CONSEQUENCE_TERMS_SQL,
+    "native_exonic_gene_hits": NATIVE_EXONIC_GENE_HITS_SQL,
+    "multi_region_coverage": MULTI_REGION_COVERAGE_SQL,
+    "sample_rcnv_carriers": SAMPLE_RCNV_CARRIERS_SQL,
+    "locus_gene_candidates": LOCUS_GENE_CANDIDATES_SQL,
+    "transcript_match_audit": TRANSCRIPT_MATCH_AUDIT_SQL,
+    "gene_set_build": GENE_SET_BUILD_SQL,
+    "region_catalog_build": REGION_CATALOG_SQL,
+    "column_ranges": COLUMN_RANGES_SQL,
+    "top_values": TOP_VALUES_SQL,
+    "numeric_histograms": NUMERIC_HISTOGRAMS_SQL,
 }
