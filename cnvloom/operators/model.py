@@ -48,15 +48,17 @@ def support_pipeline(max_iter: int = 100, reg_param: float = 0.001) -> Pipeline:
     return Pipeline(stages=[*idx, ohe, imp, asm, lr])
 
 
-def call_support_scores(cnv_db: DataFrame) -> DataFrame:
-    """Train on samples outside the hold-out, score every held-out row once."""
+def score_held_out(cnv_db: DataFrame) -> DataFrame:
+    """Train on samples outside the hold-out; held-out rows with ``label`` and ``p_support``."""
     rows = support_features(cnv_db)
-    train = rows.filter(~is_held_out())
-    test = rows.filter(is_held_out())
-    model = support_pipeline().fit(train)
-    scored = model.transform(test)
-    return scored.select("SampleID", "CNV_ID", "called_at",
-                         vector_to_array("probability").getItem(1).alias("p_support"))
+    model = support_pipeline().fit(rows.filter(~is_held_out()))
+    scored = model.transform(rows.filter(is_held_out()))
+    return scored.withColumn("p_support", vector_to_array("probability").getItem(1))
+
+
+def call_support_scores(cnv_db: DataFrame) -> DataFrame:
+    """Every held-out row once, with the probability that a second caller confirms it."""
+    return score_held_out(cnv_db).select("SampleID", "CNV_ID", "called_at", "p_support")
 
 
 def roc_auc(scored: DataFrame) -> float:
