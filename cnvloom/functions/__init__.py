@@ -7,6 +7,9 @@ from cnvloom.functions.genomic import (
     add_chr,
     gtf_attribute,
     gtf_has_tag,
+    gtf_normalized,
+    gtf_tag,
+    gtf_value,
     info_value,
     interval_length,
     is_canonical,
@@ -27,6 +30,9 @@ __all__ = [
     "add_chr",
     "gtf_attribute",
     "gtf_has_tag",
+    "gtf_normalized",
+    "gtf_tag",
+    "gtf_value",
     "info_value",
     "interval_length",
     "is_canonical",

@@ -79,13 +79,35 @@ def parse_locus(c: Column | str) -> tuple[Column, Column, Column]:
     return (F.when(ok_all, chr_), F.when(ok_all, start), F.when(ok_all, end))
 
 
+def gtf_normalized(attr: Column | str) -> Column:
+    """GTF attribute text with every pair introduced by ';' and one space before each value.
+
+    ``gene_id "A"; tag "x";`` becomes ``;gene_id "A";tag "x";``, so a key can be
+    found exactly (and cheaply, without a regex per key) as ``;key "``.
+    """
+    spaced = F.regexp_replace(col_(attr), r'\s+"', ' "')
+    return F.concat(F.lit(";"), F.regexp_replace(F.regexp_replace(spaced, r"^\s+", ""), r";\s*", ";"))
+
+
+def gtf_value(norm: Column, key: str) -> Column:
+    """First value of ``key`` in normalized attribute text, '' when the key is absent."""
+    pos = F.instr(norm, f';{key} "')
+    after = F.substring(norm, pos + F.lit(len(key) + 3), F.lit(1 << 30))
+    return F.when(pos > 0, F.substring_index(after, '"', 1)).otherwise(F.lit(""))
+
+
+def gtf_tag(norm: Column, tag: str) -> Column:
+    """Whether a ``tag "<tag>"`` pair is present in normalized attribute text."""
+    return norm.contains(f';tag "{tag}"')
+
+
 def gtf_attribute(attr: Column | str, key: str) -> Column:
     """Value of ``key "value";`` in a GTF attribute string, '' when the key is absent."""
-    return F.regexp_extract(col_(attr), rf'(?:^|;)\s*{key}\s+"([^"]*)"', 1)
+    return gtf_value(gtf_normalized(attr), key)
 
 
 def gtf_has_tag(attr: Column | str, tag: str) -> Column:
-    return col_(attr).rlike(rf'(?:^|;)\s*tag\s+"{tag}"')
+    return gtf_tag(gtf_normalized(attr), tag)
 
 
 def info_value(info: Column | str, key: str) -> Column:

@@ -71,8 +71,8 @@ def format_annotations(raw: DataFrame) -> DataFrame:
         df = df.withColumnRenamed("#Uploaded_variation", "Uploaded_variation")
     allele = F.upper(F.substring(F.col("Allele"), 1, 3))
     df = (df.withColumn("Allele", allele)
-          .withColumn("CNV_ID", F.regexp_replace(F.concat(F.col("Location"), F.lit("_"),
-                                                          F.col("Allele")), r"[:|\-]", "_"))
+          .withColumn("CNV_ID", F.translate(F.concat(F.col("Location"), F.lit("_"),
+                                                     F.col("Allele")), ":|-", "___"))
           .withColumnRenamed("Gene", "Gene_ID").withColumnRenamed("Feature", "Transcript_ID")
           .withColumn("CANONICAL", F.when(F.col("Transcript_ID").isNotNull(), F.coalesce(
               F.col("CANONICAL").contains("YES"), F.lit(False))))

@@ -22,13 +22,14 @@ ATTRIBUTE_KEYS = ["gene_id", "gene_name", "gene_biotype", "transcript_id",
 
 def gtf_features(gtf: DataFrame) -> DataFrame:
     """Typed feature table with parsed attributes and the canonical and MANE tags."""
-    attrs = [G.gtf_attribute("attribute", k).alias(k) for k in ATTRIBUTE_KEYS]
-    exon_number = F.regexp_extract("attribute", r'(?:^|;)\s*exon_number\s+"([^"]*)"', 1)
-    return gtf.select(
+    norm = F.col("_attr")
+    attrs = [G.gtf_value(norm, k).alias(k) for k in ATTRIBUTE_KEYS]
+    exon_number = G.gtf_value(norm, "exon_number")
+    return gtf.withColumn("_attr", G.gtf_normalized("attribute")).select(
         "build", F.col("seqname").alias("Chr"), "feature", "start", "end", "strand", *attrs,
         F.when(exon_number != "", exon_number.try_cast("bigint")).alias("exon_number"),
-        G.gtf_has_tag("attribute", "Ensembl_canonical").alias("canonical"),
-        G.gtf_has_tag("attribute", "MANE_Select").alias("mane"))
+        G.gtf_tag(norm, "Ensembl_canonical").alias("canonical"),
+        G.gtf_tag(norm, "MANE_Select").alias("mane"))
 
 
 def exon_counts(features: DataFrame) -> DataFrame:
