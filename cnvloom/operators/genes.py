@@ -130,7 +130,9 @@ def native_annotations(hits: DataFrame, ranges: DataFrame, consequences: DataFra
         "CNV_ID",
         F.concat(F.col("Chr"), F.lit(":"), F.col("Start").cast("string"), F.lit("-"),
                  F.col("End").cast("string")).alias("Location"),
-        allele.alias("Allele"), "Gene_ID", "Transcript_ID", "Consequence", "BIOTYPE",
+        allele.alias("Allele"), "Gene_ID", "Transcript_ID",
+        F.when(F.col("Transcript_ID").isNull(), F.array(F.lit("intergenic_variant")))
+        .otherwise(F.col("Consequence")).alias("Consequence"), "BIOTYPE",
         F.when(F.col("Transcript_ID").isNotNull(), F.coalesce("CANONICAL", F.lit(False)))
         .alias("CANONICAL"),
         F.when(F.col("MANE"), F.lit("MANE_Select")).alias("MANE"), "EXON", "INTRON",

@@ -260,3 +260,10 @@ def test_clusters_match_union_find(spark):
     got = {r["CNV_ID"]: (r["cluster_id"], r["cluster_size"])
            for r in CL.variant_clusters(df, bin_size=64).collect()}
     assert got == expect
+
+
+def test_native_gene_table_keeps_intergenic_term(spark, tiny):
+    from cnvloom.plans.cohort import Cohort
+    g = Cohort(spark, tiny).native_gene_db.filter(F.col("Transcript_ID").isNull())
+    assert g.count() > 0
+    assert g.filter(F.col("Consequence") != F.array(F.lit("intergenic_variant"))).count() == 0
