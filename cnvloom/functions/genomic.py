@@ -21,20 +21,25 @@ def col_(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def strip_ws(c: Column | str) -> Column:
-    """Trim leading and trailing white space (spaces, tabs, newlines)."""
-    return F.regexp_replace(col_(c), r"^\s+|\s+$", "")
+# White-space characters removed by trimming: space, tab, newline, carriage return,
+# form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
-def normalize_chr(c: Column | str) -> Column:
-    """Trim, drop a leading 'chr' in any case, upper-case the rest, prefix 'chr'."""
-    bare = F.upper(F.regexp_replace(strip_ws(c), r"^(?i)chr", ""))
-    return F.concat(F.lit("chr"), bare)
+def strip_ws(c: Column | str) -> Column:
+    """Trim leading and trailing white space (spaces, tabs, newlines)."""
+    return F.btrim(col_(c), F.lit(WHITESPACE))
 
 
 def strip_chr(c: Column | str) -> Column:
     """Remove a leading 'chr' (any case) so contigs read like '7' or 'X'."""
-    return F.regexp_replace(col_(c), r"^(?i)chr", "")
+    c = col_(c)
+    return F.when(F.lower(F.substring(c, 1, 3)) == "chr", F.substring(c, 4, 1 << 30)).otherwise(c)
+
+
+def normalize_chr(c: Column | str) -> Column:
+    """Trim, drop a leading 'chr' in any case, upper-case the rest, prefix 'chr'."""
+    return F.concat(F.lit("chr"), F.upper(strip_chr(strip_ws(c))))
 
 
 def add_chr(c: Column | str) -> Column:
@@ -69,7 +74,7 @@ def parse_locus(c: Column | str) -> tuple[Column, Column, Column]:
     separators removed; anything that then fails to read ``C:S-E`` with whole
     numbers gives null in all three parts.
     """
-    cleaned = F.regexp_replace(F.regexp_replace(strip_ws(c), r"^(?i)chr", ""), ",", "")
+    cleaned = F.regexp_replace(strip_chr(strip_ws(c)), ",", "")
     pattern = r"^([^:\s]+):(\d+)-(\d+)$"
     ok = cleaned.rlike(pattern)
     chr_ = F.when(ok, F.regexp_extract(cleaned, pattern, 1))
