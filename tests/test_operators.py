@@ -267,3 +267,12 @@ def test_native_gene_table_keeps_intergenic_term(spark, tiny):
     g = Cohort(spark, tiny).native_gene_db.filter(F.col("Transcript_ID").isNull())
     assert g.count() > 0
     assert g.filter(F.col("Consequence") != F.array(F.lit("intergenic_variant"))).count() == 0
+
+
+def test_merge_calls_genes_is_many_to_many(spark):
+    cnv = spark.createDataFrame([("v1", "S1"), ("v1", "S2"), ("v2", "S1")], "CNV_ID string, SampleID string")
+    genes = spark.createDataFrame([("v1", "T1"), ("v1", "T2")], "CNV_ID string, Transcript_ID string")
+    rows = sorted((r["CNV_ID"], r["SampleID"], r["Transcript_ID"] or "")
+                  for r in B.merge_calls_genes(cnv, genes).collect())
+    assert rows == [("v1", "S1", "T1"), ("v1", "S1", "T2"), ("v1", "S2", "T1"), ("v1", "S2", "T2"),
+                    ("v2", "S1", "")]
