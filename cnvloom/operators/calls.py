@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cnvloom.functions import genomic as G
 from cnvloom.operators import intervals as I
+from cnvloom.operators import skew as SK
 
 VARIANT_KEY = ["Chr", "Start", "End", "Type"]
 
@@ -87,17 +88,22 @@ def variant_coverage(variants: DataFrame, islands: DataFrame,
     return I.coverage_fraction(keys, islands, VARIANT_KEY, out_col, bin_size=bin_size)
 
 
-def build_cnv_db(clean: DataFrame, islands: DataFrame,
-                 bin_size: int = I.DEFAULT_BIN) -> DataFrame:
+def build_cnv_db(clean: DataFrame, islands: DataFrame, bin_size: int = I.DEFAULT_BIN,
+                 rows_per_salt: int = SK.ROWS_PER_SALT) -> DataFrame:
     """Every valid call with the problematic-region fraction of its variant.
 
     Coverage is computed once per distinct variant and joined back on the typed
-    key; repeated calls stay, so the row count equals the valid-call count.
+    key; repeated calls stay, so the row count equals the valid-call count. The
+    join back is salted, so a variant carried by a large share of the cohort is
+    spread over several tasks instead of one.
     """
-    cov = variant_coverage(clean, islands, bin_size=bin_size)
-    return clean.join(cov, on=VARIANT_KEY, how="left").select(
-        *clean.columns, F.coalesce("problematic_regions_Overlap", F.lit(0.0))
-        .alias("problematic_regions_Overlap"))
+    counts = clean.groupBy(*VARIANT_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    cov = I.coverage_fraction(counts, islands, VARIANT_KEY, "problematic_regions_Overlap",
+                              bin_size=bin_size)
+    joined = SK.salted_join(clean, cov.drop("_n"), VARIANT_KEY, counts, "_n", "left",
+                            rows_per_salt)
+    return joined.select(*clean.columns, F.coalesce("problematic_regions_Overlap", F.lit(0.0))
+                         .alias("problematic_regions_Overlap"))
 
 
 def check_build(build: str) -> str:

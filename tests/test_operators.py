@@ -276,3 +276,15 @@ def test_merge_calls_genes_is_many_to_many(spark):
                   for r in B.merge_calls_genes(cnv, genes).collect())
     assert rows == [("v1", "S1", "T1"), ("v1", "S1", "T2"), ("v1", "S2", "T1"), ("v1", "S2", "T2"),
                     ("v2", "S1", "")]
+
+
+@pytest.mark.parametrize("rows_per_salt", [1, 3, 1000])
+def test_salted_join_equals_plain_join(spark, rows_per_salt):
+    from cnvloom.operators import skew as SK
+    big = spark.createDataFrame([("hot", i) for i in range(20)] + [("cold", 1), ("cold", 1), ("none", 2)],
+                                "k string, v int")
+    small = spark.createDataFrame([("hot", 10.0), ("cold", 20.0)], "k string, x double")
+    counts = big.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
+    got = sorted(tuple(r) for r in SK.salted_join(big, small, ["k"], counts, "n", "left", rows_per_salt).collect())
+    want = sorted(tuple(r) for r in big.join(small, "k", "left").collect())
+    assert got == want
