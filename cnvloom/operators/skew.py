@@ -35,10 +35,12 @@ def salted_join(big: DataFrame, small: DataFrame, keys: list[str], counts: DataF
     salt, so each pair still meets exactly once. ``how`` is ``"inner"`` or ``"left"``.
     """
     hot = F.broadcast(hot_keys(counts, keys, count_col, rows_per_salt))
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    # A seeded per-row draw, not a hash of the row, so exact copies of one row
+    # (which can themselves be a hot group) are spread too. Whatever salt a row
+    # draws, the small side has that key under every salt, so it matches once.
+    draw = F.floor(F.rand(17) * F.col("_salts"))
     b = (big.join(hot, on=keys, how="left")
-         .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0))
-                     .otherwise(F.pmod(row_hash, F.col("_salts"))).cast("int"))
+         .withColumn("_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(draw).cast("int"))
          .drop("_salts"))
     s = (small.join(hot, on=keys, how="left")
          .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_salts"), F.lit(1)) - 1)))
