@@ -145,10 +145,12 @@ def cnv_db_build(spark: SparkSession, data_dir: str, build: str = "GRCh38",
     co = Cohort(spark, data_dir, build)
     out = _out(spark, out_dir, "cohort")
     io.write_parquet(co.rejected, f"{out}/quarantine")
-    export = co.variants.select(*C.VARIANT_KEY, "Strand").orderBy("Chr", "Start", "End")
+    cnv_db = spark.read.parquet(io.write_parquet(co.cnv_db, f"{out}/cnvDB.parquet"))
+    # The variant export is derived from the written table, not recomputed from raw calls.
+    export = (cnv_db.select(*C.VARIANT_KEY).distinct().withColumn("Strand", F.lit("."))
+              .orderBy("Chr", "Start", "End"))
     io.write_tsv(export, f"{out}/unique_variants.bed", header=False)
-    path = io.write_parquet(co.cnv_db, f"{out}/cnvDB.parquet")
-    return spark.read.parquet(path)
+    return cnv_db
 
 
 # ---- gene models and transcripts ----------------------------------------------
