@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cnvloom.functions import genomic as G
 from cnvloom.operators import intervals as I
 from cnvloom.operators import skew as SK
+from cnvloom.session import materialize
 
 VARIANT_KEY = ["Chr", "Start", "End", "Type"]
 
@@ -97,7 +98,7 @@ def build_cnv_db(clean: DataFrame, islands: DataFrame, bin_size: int = I.DEFAULT
     join back is salted, so a variant carried by a large share of the cohort is
     spread over several tasks instead of one.
     """
-    counts = clean.groupBy(*VARIANT_KEY).agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(clean.groupBy(*VARIANT_KEY).agg(F.count(F.lit(1)).alias("_n")))
     cov = I.coverage_fraction(counts, islands, VARIANT_KEY, "problematic_regions_Overlap",
                               bin_size=bin_size)
     joined = SK.salted_join(clean, cov.drop("_n"), VARIANT_KEY, counts, "_n", "left",

@@ -1,8 +1,9 @@
 """Shared, lazily built intermediate tables of one cohort run.
 
-A ``Cohort`` names the input folder and build; each property is a lazy
-DataFrame built from the operators, so a query pulls in only what it needs and
-Catalyst still sees one plan. Nothing here triggers a Spark job.
+A ``Cohort`` names the input folder and build; each property is a DataFrame
+built from the operators, so a query pulls in only what it needs. Small tables
+that many branches read (merged islands, gene-set members) are written once to
+the checkpoint folder; everything else stays lazy.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from cnvloom.operators import population as P
 from cnvloom.operators import recurrent as R
 from cnvloom.operators import regions as RG
 from cnvloom.operators import transcripts as TX
+from cnvloom.session import materialize
 from cnvloom.sources import tables
 
 
@@ -26,6 +28,7 @@ class Cohort:
         self.spark = spark
         self.data_dir = data_dir
         self.build = C.check_build(build)
+        self._islands: dict[tuple[str, str], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         return tables.load(self.spark, self.data_dir, name)
@@ -53,7 +56,11 @@ class Cohort:
         return self.table("genome_regions")
 
     def islands(self, build: str | None = None, label: str = "problematic_regions") -> DataFrame:
-        return RG.build_islands(self.regions, build or self.build, label)
+        """Merged islands of one build and label, written once and shared by every use."""
+        key = (build or self.build, label)
+        if key not in self._islands:
+            self._islands[key] = materialize(RG.build_islands(self.regions, *key))
+        return self._islands[key]
 
     @cached_property
     def cnv_db(self) -> DataFrame:
@@ -125,11 +132,12 @@ class Cohort:
 
     @cached_property
     def members(self) -> DataFrame:
-        return R.gene_set_members(self.gene_sets)
+        return materialize(R.gene_set_members(self.gene_sets))
 
     @cached_property
     def full_matches(self) -> DataFrame:
-        return R.full_matches(R.exonic_canonical_hits(self.gene_db), self.members, self.build)
+        hits = materialize(R.exonic_canonical_hits(self.gene_db))
+        return R.full_matches(hits, self.members, self.build)
 
     @cached_property
     def flagged(self) -> DataFrame:

@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -51,3 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write ``df`` once to the shared checkpoint folder and return the written copy.
+
+    Used for intermediate tables that several branches of one plan read (per-variant
+    counts, merged islands, gene-set members): each branch then scans the written
+    copy instead of recomputing it, and a lost executor does not force a recompute.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
