@@ -158,3 +158,28 @@ def coverage_fraction(items: DataFrame, islands: DataFrame, item_keys: list[str]
             .withColumn(out_col, F.coalesce(F.col("_shared"), F.lit(0)).cast("double")
                         / length.cast("double"))
             .drop("_shared"))
+
+
+def multi_coverage(items: DataFrame, islands: DataFrame, item_keys: list[str],
+                   set_names: list[str], chr_col: str = "Chr", start: str = "Start",
+                   end: str = "End", convention: str = "legacy",
+                   bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Coverage of each item by several named region sets, one ``<name>_Overlap`` column each.
+
+    ``islands`` holds every set's disjoint islands as ``set, Chr, region_start,
+    region_end``. All sets go through one binned join and one aggregate pivoted
+    over the fixed ``set_names`` (no pass to discover them); a set with no
+    overlapping island gives 0.
+    """
+    share = SHARES[convention]
+    isl = islands.select("set", F.col("Chr").alias(chr_col), "region_start", "region_end")
+    it = items.select(*dict.fromkeys(item_keys + [chr_col, start, end]))
+    pairs = overlap_pairs(it, isl, [chr_col], (start, end), ("region_start", "region_end"),
+                          pad=1, bin_size=bin_size)
+    shared = share(F.col(start), F.col(end), F.col("region_start"), F.col("region_end"))
+    sums = (pairs.withColumn("_s", shared).filter(F.col("_s") > 0)
+            .groupBy(*item_keys).pivot("set", set_names).agg(F.sum("_s")))
+    length = (F.col(end) - F.col(start) + F.lit(1)).cast("double")
+    return items.join(sums, on=item_keys, how="left").select(
+        *items.columns, *[(F.coalesce(F.col(n), F.lit(0)).cast("double") / length).alias(f"{n}_Overlap")
+                          for n in set_names])

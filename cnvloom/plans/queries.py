@@ -111,28 +111,17 @@ REGION_SETS = ["problematic_regions", "PAR1", "PAR2", "XTR"]
 
 
 def multi_region_coverage(spark: SparkSession, data_dir: str, build: str = "GRCh38") -> DataFrame:
-    """Coverage of each variant by every named region set, one column per set.
-
-    All sets go through one binned join: islands are tagged with their set,
-    joined on (set, Chr), summed per (variant, set) and pivoted over the fixed
-    list of set names.
-    """
+    """Coverage of each variant by every named region set of a build, one column per set."""
     co = Cohort(spark, data_dir, build)
     sel = co.regions.filter((F.col("GenomeVersion") == build) & F.col("Region").isin(REGION_SETS)
                             & G.is_canonical("Chr"))
-    islands = I.merge_intervals(sel.select("Region", "Chr", "Start", "End"), ["Region", "Chr"])
-    isl = islands.select("Region", "Chr", F.col("Start").alias("region_start"),
+    islands = I.merge_intervals(sel.select(F.col("Region").alias("set"), "Chr", "Start", "End"),
+                                ["set", "Chr"])
+    isl = islands.select("set", "Chr", F.col("Start").alias("region_start"),
                          F.col("End").alias("region_end"))
     v = co.variants.select("CNV_ID", *C.VARIANT_KEY)
-    pairs = I.overlap_pairs(v, isl, ["Chr"], ("Start", "End"), ("region_start", "region_end"))
-    shared = I.half_open_share(F.col("Start"), F.col("End"), F.col("region_start"),
-                               F.col("region_end"))
-    sums = (pairs.withColumn("_s", shared).filter(F.col("_s") > 0)
-            .groupBy("CNV_ID").pivot("Region", REGION_SETS).agg(F.sum("_s")))
-    j = v.join(sums, on="CNV_ID", how="left")
-    length = (F.col("End") - F.col("Start") + 1).cast("double")
-    return j.select("CNV_ID", *[(F.coalesce(F.col(s), F.lit(0)).cast("double") / length)
-                                .alias(f"{s}_Overlap") for s in REGION_SETS])
+    return I.multi_coverage(v, isl, ["CNV_ID"], REGION_SETS).select(
+        "CNV_ID", *[f"{s}_Overlap" for s in REGION_SETS])
 
 
 def cnv_db_build(spark: SparkSession, data_dir: str, build: str = "GRCh38",

@@ -288,3 +288,9 @@ def test_salted_join_equals_plain_join(spark, rows_per_salt):
     got = sorted(tuple(r) for r in SK.salted_join(big, small, ["k"], counts, "n", "left", rows_per_salt).collect())
     want = sorted(tuple(r) for r in big.join(small, "k", "left").collect())
     assert got == want
+
+
+def test_unknown_build_is_rejected(spark, tiny):
+    from cnvloom.plans import queries as Q
+    with pytest.raises(ValueError):
+        Q.cnv_db_build(spark, tiny, build="hg19")
