@@ -17,6 +17,7 @@ from cnvloom.operators import burden as B
 from cnvloom.operators import calls as C
 from cnvloom.operators import clusters as CL
 from cnvloom.operators import cohort as CH
+from cnvloom.operators import consequences as CQ
 from cnvloom.operators import genesets as D
 from cnvloom.operators import intervals as I
 from cnvloom.operators import model as M
@@ -214,6 +215,11 @@ def gene_db_from_annotations(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
+def variant_consequence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most severe consequence of each annotated variant, overall and on canonical transcripts."""
+    return CQ.most_severe_consequence(Cohort(spark, data_dir).gene_db)
+
+
 def constraint_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.constraint_universe(Cohort(spark, data_dir).constraint)
 

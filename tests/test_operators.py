@@ -294,3 +294,22 @@ def test_unknown_build_is_rejected(spark, tiny):
     from cnvloom.plans import queries as Q
     with pytest.raises(ValueError):
         Q.cnv_db_build(spark, tiny, build="hg19")
+
+
+def test_most_severe_consequence_matches_brute_force(spark, sf001):
+    from cnvloom.operators.consequences import SEVERITY_ORDER, most_severe_consequence
+    from cnvloom.plans.cohort import Cohort
+    g = Cohort(spark, sf001).gene_db
+    rank = {t: i for i, t in enumerate(SEVERITY_ORDER)}
+    want = {}
+    for r in g.select("CNV_ID", "Consequence", "CANONICAL").collect():
+        for t in r["Consequence"] or []:
+            key = (rank.get(t, len(SEVERITY_ORDER)), t)
+            a = want.setdefault(r["CNV_ID"], [None, None])
+            a[0] = key if a[0] is None else min(a[0], key)
+            if r["CANONICAL"]:
+                a[1] = key if a[1] is None else min(a[1], key)
+    got = {r["CNV_ID"]: (r["most_severe"], r["most_severe_canonical"])
+           for r in most_severe_consequence(g).collect()}
+    assert {k: (v[0][1] if v[0] else None, v[1][1] if v[1] else None) for k, v in want.items()} == \
+        {k: v for k, v in got.items() if k in want}
