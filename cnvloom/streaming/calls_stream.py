@@ -28,6 +28,12 @@ def read_call_stream(spark: SparkSession, source_dir: str,
     return reader.parquet(source_dir)
 
 
+def utc_day(ts: str):
+    """UTC calendar date of a timestamp, whatever the session time zone is."""
+    micros_per_day = 86_400_000_000
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(micros_per_day)).cast("int"))
+
+
 def _batch_path(root: str, batch_id: int) -> str:
     return f"{root}/stream_batch={batch_id}"
 
@@ -74,7 +80,7 @@ def start_daily_counts_stream(spark: SparkSession, source_dir: str, state_dir: s
     """Per batch, write calls per (day, Type, SampleID) as a compact delta."""
     def process(batch: DataFrame, batch_id: int) -> None:
         delta = (C.clean_calls(batch)
-                 .groupBy(F.to_date(F.col("called_at")).alias("day"), "Type", "SampleID")
+                 .groupBy(utc_day("called_at").alias("day"), "Type", "SampleID")
                  .agg(F.count(F.lit(1)).alias("n")))
         delta.write.mode("overwrite").parquet(_batch_path(f"{state_dir}/deltas", batch_id))
 

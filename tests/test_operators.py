@@ -313,3 +313,16 @@ def test_most_severe_consequence_matches_brute_force(spark, sf001):
            for r in most_severe_consequence(g).collect()}
     assert {k: (v[0][1] if v[0] else None, v[1][1] if v[1] else None) for k, v in want.items()} == \
         {k: v for k, v in got.items() if k in want}
+
+
+def test_utc_day_ignores_session_time_zone(spark):
+    import datetime as dt
+    from cnvloom.streaming.calls_stream import utc_day
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1, 23, 30, tzinfo=dt.timezone.utc),)], "t timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for tz in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            assert df.select(utc_day("t").alias("d")).first()["d"] == dt.date(2024, 3, 1)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
