@@ -28,6 +28,7 @@ from cnvloom.operators import regions as RG
 from cnvloom.operators import transcripts as TX
 from cnvloom.plans.cohort import Cohort
 from cnvloom.plans.pipeline import annotate_cohort as _annotate_cohort
+from cnvloom.plans.pipeline import run_together
 from cnvloom.session import new_work_dir
 from cnvloom.sources import io
 
@@ -134,8 +135,11 @@ def cnv_db_build(spark: SparkSession, data_dir: str, build: str = "GRCh38",
     """
     co = Cohort(spark, data_dir, build)
     out = _out(spark, out_dir, "cohort")
-    io.write_parquet(co.rejected, f"{out}/quarantine")
-    cnv_db = spark.read.parquet(io.write_parquet(co.cnv_db, f"{out}/cnvDB.parquet"))
+    done = run_together({
+        "quarantine": lambda: io.write_parquet(co.rejected, f"{out}/quarantine"),
+        "cnvDB": lambda: io.write_parquet(co.cnv_db, f"{out}/cnvDB.parquet"),
+    })
+    cnv_db = spark.read.parquet(done["cnvDB"])
     # The variant export is derived from the written table, not recomputed from raw calls.
     export = (cnv_db.select(*C.VARIANT_KEY).distinct().withColumn("Strand", F.lit("."))
               .orderBy("Chr", "Start", "End"))
