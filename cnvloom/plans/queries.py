@@ -155,10 +155,12 @@ def gtf_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transcript_catalog_build(spark: SparkSession, data_dir: str, build: str = "GRCh38",
                              out_dir: str | None = None) -> DataFrame:
-    co = Cohort(spark, data_dir, build)
+    """Transcript table of every build written as Parquet; returns the one of ``build``."""
+    co = Cohort(spark, data_dir, C.check_build(build))
     out = _out(spark, out_dir, "transcripts")
-    path = io.write_parquet(co.catalog(build), f"{out}/transcripts_{build}.parquet")
-    return spark.read.parquet(path)
+    paths = run_together({b: (lambda b=b: io.write_parquet(co.catalog(b), f"{out}/transcripts_{b}.parquet"))
+                          for b in G.GENOME_BUILDS})
+    return spark.read.parquet(paths[build])
 
 
 def transcript_problem_overlap(spark: SparkSession, data_dir: str, build: str = "GRCh38") -> DataFrame:
