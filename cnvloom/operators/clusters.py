@@ -27,12 +27,16 @@ def reciprocal_links(variants: DataFrame, min_fraction: float = MIN_RECIPROCAL,
     """Undirected links ``Chr, Type, Start, End, nStart, nEnd`` (each pair once, a < n).
 
     Two variants of one Chr and Type link when their shared positions are at
-    least ``min_fraction`` of each one's length.
+    least ``min_fraction`` of each one's length (``min_fraction`` >= 0.5, so the
+    length-class key of ``with_length_classes`` is exact).
     """
+    if min_fraction < 0.5:
+        raise ValueError("reciprocal fraction below 0.5 is not supported")
     a = variants.select(*NODE)
     b = variants.select("Chr", "Type", F.col("Start").alias("nStart"), F.col("End").alias("nEnd"))
-    pairs = I.overlap_pairs(a, b, ["Chr", "Type"], ("Start", "End"), ("nStart", "nEnd"),
-                            bin_size=bin_size)
+    a, b = I.with_length_classes(a, b, ("Start", "End"), ("nStart", "nEnd"))
+    pairs = I.overlap_pairs(a, b, ["Chr", "Type", "_lc"], ("Start", "End"), ("nStart", "nEnd"),
+                            bin_size=bin_size).drop("_lc")
     shared = I.closed_share(F.col("Start"), F.col("End"), F.col("nStart"), F.col("nEnd"))
     len_a = F.col("End") - F.col("Start") + 1
     len_b = F.col("nEnd") - F.col("nStart") + 1

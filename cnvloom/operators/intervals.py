@@ -183,3 +183,24 @@ def multi_coverage(items: DataFrame, islands: DataFrame, item_keys: list[str],
     return items.join(sums, on=item_keys, how="left").select(
         *items.columns, *[(F.coalesce(F.col(n), F.lit(0)).cast("double") / length).alias(f"{n}_Overlap")
                           for n in set_names])
+
+
+def length_class(start: str, end: str):
+    """``floor(log2(length))`` of a closed interval, as an integer."""
+    return F.floor(F.log2((F.col(end) - F.col(start) + F.lit(1)).cast("double"))).cast("int")
+
+
+def with_length_classes(left: DataFrame, right: DataFrame, left_iv: tuple[str, str],
+                        right_iv: tuple[str, str]) -> tuple[DataFrame, DataFrame]:
+    """Tag both sides with a length class so reciprocal joins can use it as a key.
+
+    Two intervals that each cover at least half of the other have lengths within a
+    factor of two, so their classes differ by at most one: the left side keeps its
+    class and the right side is listed under its class and both neighbours. Adding
+    ``_lc`` to the join keys then removes pairs of very different lengths (such as
+    a 100 Mb call against every small call inside it) before the exact test.
+    """
+    lt = left.withColumn("_lc", length_class(*left_iv))
+    rt = right.withColumn("_lc", F.explode(F.array(*[length_class(*right_iv) + F.lit(d)
+                                                      for d in (-1, 0, 1)])))
+    return lt, rt
