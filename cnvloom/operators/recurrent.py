@@ -89,3 +89,16 @@ def sample_carriers(flagged: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_calls"),
                  F.array_sort(F.collect_set("CNV_ID")).alias("CNV_IDs"),
                  F.max("Two_Algorithm_Overlap").alias("best_support")))
+
+
+def member_carriers(members: DataFrame, sample_hits: DataFrame, build: str = "GRCh38") -> DataFrame:
+    """Each gene-set member with the number of samples carrying an exonic hit on it (0 if none).
+
+    ``sample_hits`` holds one row per (SampleID, Gene_ID) with an exonic hit, so a
+    count per gene is its number of carrier samples; members no call touches keep 0.
+    """
+    carriers = sample_hits.groupBy("Gene_ID").agg(F.count(F.lit(1)).alias("carriers"))
+    m = members.filter(F.col("build") == build).select("rCNV_ID", "Gene_ID", "set_size")
+    return (m.join(carriers, on="Gene_ID", how="left")
+            .select("rCNV_ID", "Gene_ID", "set_size",
+                    F.coalesce("carriers", F.lit(0)).cast("bigint").alias("carriers")))

@@ -236,6 +236,12 @@ def gene_set_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return Cohort(spark, data_dir).members
 
 
+def gene_set_member_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier samples of every GRCh38 gene-set member, zeros kept, to spot stale set members."""
+    co = Cohort(spark, data_dir)
+    return R.member_carriers(co.members, B.sample_gene_hits(co.cnv_db, co.gene_db))
+
+
 def gene_set_full_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Cohort(spark, data_dir).full_matches
 

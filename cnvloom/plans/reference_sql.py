@@ -497,6 +497,12 @@ SELECT window_id, avg(LOEUF) AS mean_loeuf, avg(freq / (SELECT N FROM n_hit) * 1
        count(*) AS n_genes, count(*) FILTER (WHERE freq = 0) AS n_zero_freq, group_name, cnv_type
 FROM cells GROUP BY group_name, cnv_type, window_id"""
 
+GENE_SET_MEMBER_CARRIERS_SQL = f"""
+{_ALL}, {_SAMPLE_GENE_HITS}
+SELECT m.rCNV_ID, m.Gene_ID, z.set_size,
+       (SELECT count(*) FROM sgh WHERE sgh.Gene_ID = m.Gene_ID) AS carriers
+FROM members2 m JOIN sizes z ON z.rCNV_ID = m.rCNV_ID"""
+
 CNV_MOST_CONSTRAINED_GENE_SQL = f"""
 WITH {_MERGED_REGIONS}, {_GENE_DB},
 g AS (SELECT * FROM gene_db WHERE Exon_Overlap > 0 AND CANONICAL)
@@ -848,6 +854,7 @@ REFERENCE_SQL = {
     "burden_report": BURDEN_REPORT_SQL,
     "cnv_most_constrained_gene": CNV_MOST_CONSTRAINED_GENE_SQL,
     "rare_exonic_calls": RARE_EXONIC_CALLS_SQL,
+    "gene_set_member_carriers": GENE_SET_MEMBER_CARRIERS_SQL,
     "gtf_features": GTF_FEATURES_SQL,
     "exon_intron_ranges": EXON_INTRON_RANGES_SQL,
     "consequence_terms": CONSEQUENCE_TERMS_SQL,
