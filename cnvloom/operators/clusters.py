@@ -1,6 +1,6 @@
 """Clusters of variants linked by reciprocal overlap (connected components).
 
-Links come from a binned self overlap join. Components are found by min-label
+Links come from a self join keyed by length class and start cell. Components are found by min-label
 propagation with pointer jumping: every round each node takes the least label
 among itself and its neighbours, then the label of its label. Labels only
 decrease and always name a member of the same component, so the fixed point is
@@ -22,21 +22,18 @@ NODE = ["Chr", "Type", "Start", "End"]
 MIN_RECIPROCAL = 0.5
 
 
-def reciprocal_links(variants: DataFrame, min_fraction: float = MIN_RECIPROCAL,
-                     bin_size: int = I.DEFAULT_BIN) -> DataFrame:
+def reciprocal_links(variants: DataFrame, min_fraction: float = MIN_RECIPROCAL) -> DataFrame:
     """Undirected links ``Chr, Type, Start, End, nStart, nEnd`` (each pair once, a < n).
 
     Two variants of one Chr and Type link when their shared positions are at
     least ``min_fraction`` of each one's length (``min_fraction`` >= 0.5, so the
-    length-class key of ``with_length_classes`` is exact).
+    candidate keys of ``reciprocal_pairs`` are exact).
     """
     if min_fraction < 0.5:
         raise ValueError("reciprocal fraction below 0.5 is not supported")
     a = variants.select(*NODE)
     b = variants.select("Chr", "Type", F.col("Start").alias("nStart"), F.col("End").alias("nEnd"))
-    a, b = I.with_length_classes(a, b, ("Start", "End"), ("nStart", "nEnd"))
-    pairs = I.overlap_pairs(a, b, ["Chr", "Type", "_lc"], ("Start", "End"), ("nStart", "nEnd"),
-                            bin_size=bin_size).drop("_lc")
+    pairs = I.reciprocal_pairs(a, b, ["Chr", "Type"], ("Start", "End"), ("nStart", "nEnd"))
     shared = I.closed_share(F.col("Start"), F.col("End"), F.col("nStart"), F.col("nEnd"))
     len_a = F.col("End") - F.col("Start") + 1
     len_b = F.col("nEnd") - F.col("nStart") + 1
@@ -85,11 +82,10 @@ def connected_labels(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     raise RuntimeError("connected components did not converge")
 
 
-def variant_clusters(variants: DataFrame, min_fraction: float = MIN_RECIPROCAL,
-                     bin_size: int = I.DEFAULT_BIN) -> DataFrame:
+def variant_clusters(variants: DataFrame, min_fraction: float = MIN_RECIPROCAL) -> DataFrame:
     """Cluster of every unique variant: ID of its least member, size and span."""
     v = variants.select(*NODE).distinct()
-    labels = connected_labels(reciprocal_links(v, min_fraction, bin_size))
+    labels = connected_labels(reciprocal_links(v, min_fraction))
     all_nodes = v.join(labels, on=NODE, how="left").select(
         *NODE, F.coalesce("lStart", "Start").alias("lStart"), F.coalesce("lEnd", "End").alias("lEnd"))
     stats = all_nodes.groupBy("Chr", "Type", "lStart", "lEnd").agg(

@@ -190,17 +190,30 @@ def length_class(start: str, end: str):
     return F.floor(F.log2((F.col(end) - F.col(start) + F.lit(1)).cast("double"))).cast("int")
 
 
-def with_length_classes(left: DataFrame, right: DataFrame, left_iv: tuple[str, str],
-                        right_iv: tuple[str, str]) -> tuple[DataFrame, DataFrame]:
-    """Tag both sides with a length class so reciprocal joins can use it as a key.
-
-    Two intervals that each cover at least half of the other have lengths within a
-    factor of two, so their classes differ by at most one: the left side keeps its
-    class and the right side is listed under its class and both neighbours. Adding
-    ``_lc`` to the join keys then removes pairs of very different lengths (such as
-    a 100 Mb call against every small call inside it) before the exact test.
+def reciprocal_pairs(left: DataFrame, right: DataFrame, keys: list[str],
+                     left_iv: tuple[str, str], right_iv: tuple[str, str]) -> DataFrame:
+    """Candidate pairs for a test that each closed interval shares half of the other.
+
+    If two intervals each share at least half of the other's length, their lengths
+    are within a factor of two, so their length classes differ by at most one, and
+    their starts differ by at most half the longer length, which is below
+    ``2 ** (c + 1)`` for the left side's class ``c``. The left side is keyed by its
+    class and its start cell of that width; the right side is listed under each
+    neighbouring class and, for each, under its start cell and both neighbouring
+    cells. Every pair that can pass meets under exactly one key, and a long
+    interval costs as many rows as a short one (no explode over the bins it spans).
+    Rows without a positive length are dropped. Callers apply the exact test.
     """
-    lt = left.withColumn("_lc", length_class(*left_iv))
-    rt = right.withColumn("_lc", F.explode(F.array(*[length_class(*right_iv) + F.lit(d)
+    ls, le = left_iv
+    rs, re = right_iv
+
+    def cell(start: str):
+        return F.floor(F.col(start) / F.pow(F.lit(2.0), F.col("_lc") + 1)).cast("bigint")
+
+    lt = left.withColumn("_lc", length_class(ls, le)).withColumn("_cell", cell(ls))
+    rt = (right.withColumn("_lc", F.explode(F.array(*[length_class(rs, re) + F.lit(d)
                                                       for d in (-1, 0, 1)])))
-    return lt, rt
+          .withColumn("_cell", F.explode(F.array(*[cell(rs) + F.lit(d) for d in (-1, 0, 1)]))))
+    return (lt.filter(F.col("_lc").isNotNull()).join(rt.filter(F.col("_lc").isNotNull()),
+                                                     on=keys + ["_lc", "_cell"], how="inner")
+            .drop("_lc", "_cell"))

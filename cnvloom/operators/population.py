@@ -48,15 +48,13 @@ def reciprocal_matches(variants: DataFrame, sites: DataFrame,
     s = sites.select("Chr", "Type", "ID", F.col("Start").alias("sStart"),
                      F.col("End").alias("sEnd"), "af")
     if cutoff_pct >= 50:
-        v, s = I.with_length_classes(v, s, ("Start", "End"), ("sStart", "sEnd"))
-        keys = ["Chr", "Type", "_lc"]
+        pairs = I.reciprocal_pairs(v, s, ["Chr", "Type"], ("Start", "End"), ("sStart", "sEnd"))
     else:
-        keys = ["Chr", "Type"]
-    pairs = I.overlap_pairs(v, s, keys, ("Start", "End"), ("sStart", "sEnd"),
-                            bin_size=bin_size)
+        pairs = I.overlap_pairs(v, s, ["Chr", "Type"], ("Start", "End"), ("sStart", "sEnd"),
+                                bin_size=bin_size)
     shared = I.closed_share(F.col("Start"), F.col("End"), F.col("sStart"), F.col("sEnd"))
     longest = F.greatest(F.col("End") - F.col("Start") + 1, F.col("sEnd") - F.col("sStart") + 1)
-    return (pairs.drop("_lc").withColumn("shared", shared.cast("bigint"))
+    return (pairs.withColumn("shared", shared.cast("bigint"))
             .filter(F.col("shared") * 100 >= F.lit(cutoff_pct) * longest)
             .select("CNV_ID", "ID", "shared", "af",
                     F.array_max(F.map_values("af")).alias("max_af")))

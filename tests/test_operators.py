@@ -258,10 +258,38 @@ def test_clusters_match_union_find(spark):
         for r in members:
             expect[f"chr1_{r[2]}_{r[3]}_DEL"] = (f"chr1_{head[2]}_{head[3]}_DEL", len(members))
     got = {r["CNV_ID"]: (r["cluster_id"], r["cluster_size"])
-           for r in CL.variant_clusters(df, bin_size=64).collect()}
+           for r in CL.variant_clusters(df).collect()}
     assert got == expect
 
 
+def test_reciprocal_pairs_find_every_half_share_pair_once(spark):
+    rnd = random.Random(5)
+    rows = [("chr1", rnd.randint(1, 40_000), rnd.choice([1, 2, 3, 7, 60, 500, 3000, 9000, 20_000]))
+            for _ in range(300)]
+    rows = [(c, s, s + n - 1) for c, s, n in rows]
+    # Odd rows: a repeated interval, another contig, a null end and an inverted interval.
+    rows += [rows[0], ("chr2", rows[1][1], rows[1][2]), ("chr1", 5, None), ("chr1", 900, 100)]
+    left = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)],
+                                 "i int, Chr string, Start bigint, End bigint")
+    right = left.select(F.col("i").alias("j"), "Chr", F.col("Start").alias("rS"),
+                        F.col("End").alias("rE"))
+    pairs = I.reciprocal_pairs(left, right, ["Chr"], ("Start", "End"), ("rS", "rE"))
+    shared = I.closed_share(F.col("Start"), F.col("End"), F.col("rS"), F.col("rE"))
+    got = sorted((r["i"], r["j"]) for r in pairs.filter(
+        (shared * 2 >= F.col("End") - F.col("Start") + 1)
+        & (shared * 2 >= F.col("rE") - F.col("rS") + 1)).select("i", "j").collect())
+    want = []
+    for i, (ca, sa, ea) in enumerate(rows):
+        for j, (cb, sb, eb) in enumerate(rows):
+            if ca != cb or ea is None or eb is None or ea < sa or eb < sb:
+                continue
+            sh = min(ea, eb) - max(sa, sb) + 1
+            if 2 * sh >= ea - sa + 1 and 2 * sh >= eb - sb + 1:
+                want.append((i, j))
+    assert got == sorted(want)
+    assert len(set(want)) == len(want)
+
+
 def test_native_gene_table_keeps_intergenic_term(spark, tiny):
     from cnvloom.plans.cohort import Cohort
     g = Cohort(spark, tiny).native_gene_db.filter(F.col("Transcript_ID").isNull())
