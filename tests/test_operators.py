@@ -290,6 +290,17 @@ def test_reciprocal_pairs_find_every_half_share_pair_once(spark):
     assert len(set(want)) == len(want)
 
 
+def test_member_carriers_keep_untouched_members(spark):
+    members = spark.createDataFrame(
+        [("r1", "G1", 2, "GRCh38"), ("r1", "G2", 2, "GRCh38"), ("r2", "G1", 1, "GRCh38"),
+         ("r3", "G3", 1, "GRCh37")],
+        "rCNV_ID string, Gene_ID string, set_size bigint, build string")
+    hits = spark.createDataFrame([("s1", "G1"), ("s2", "G1"), ("s1", "G3"), ("s3", "G9")],
+                                 "SampleID string, Gene_ID string")
+    got = sorted(tuple(r) for r in R.member_carriers(members, hits).collect())
+    assert got == [("r1", "G1", 2, 2), ("r1", "G2", 2, 0), ("r2", "G1", 1, 2)]
+
+
 def test_native_gene_table_keeps_intergenic_term(spark, tiny):
     from cnvloom.plans.cohort import Cohort
     g = Cohort(spark, tiny).native_gene_db.filter(F.col("Transcript_ID").isNull())
