@@ -59,3 +59,14 @@ def test_recurrent_counts_cover_every_set_twice(spark, odd):
     assert counts.count() == 2 * sets
     labels = [r["rCNV_ID"] for r in counts.collect()]
     assert labels == sorted(labels)
+
+
+def test_clusters_ignore_input_order_and_sizes_add_up(spark, odd):
+    from cnvloom.operators import clusters as CL
+    v = Cohort(spark, odd).variants
+    a = CL.variant_clusters(v)
+    b = CL.variant_clusters(v.repartition(5, "End").orderBy(F.col("Start").desc()))
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    assert a.count() == v.select("Chr", "Type", "Start", "End").distinct().count()
+    sizes = a.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("n"), F.max("cluster_size").alias("s"))
+    assert sizes.filter(F.col("n") != F.col("s")).count() == 0
