@@ -59,7 +59,7 @@ def _signatures(shingle_words: int):
                 tokens = np.full(len(count), None, object)
                 for row, k in enumerate(full):
                     key[k] = one[row].tobytes() + two[row].tobytes()
-                    sketch[k] = (least[row] >> np.uint32(24)).astype(np.uint8).tobytes()
+                    sketch[k] = least[row].astype(np.uint8).tobytes()
                     tokens[k] = keep[row]
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(i, len(count)), pa.array(count, pa.int64()), pa.array(key, pa.binary()),
