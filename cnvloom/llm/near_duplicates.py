@@ -77,38 +77,68 @@ def _alike(sketches: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (same / SKETCH - 1 / 256) / (1 - 1 / 256)
 
 
-def _compare(least: float, every: bool):
-    """Pairs of a node worth confirming, among documents whose labels differ.
+def _sides(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Rows and columns to compare in each node of a task, and their estimated similarity.
 
-    For each document its nearest partner and the first one that is almost surely
-    linked; with ``every``, all pairs.
+    Pairs that share a label are marked as unlike: nothing is to be found there.
     """
-    def run(table: pa.Table) -> pa.Table:
-        order = np.lexsort([table[c].to_numpy() for c in ("id", "side", "node")])
-        node, side, ids, label = (table[c].to_numpy()[order] for c in ("node", "side", "id", "label"))
-        sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)[order]
-        found = [np.zeros((2, 0), np.int64)]
-        edge = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1], [True])))
-        for i, j in zip(edge[:-1], edge[1:]):
-            if side[i] == 1:
-                continue
+    order = np.lexsort([table[c].to_numpy() for c in ("id", "side", "node")])
+    node, side, label = (table[c].to_numpy()[order] for c in ("node", "side", "label"))
+    sketch = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, SKETCH)[order]
+    edge = np.flatnonzero(np.concatenate(([True], node[1:] != node[:-1], [True])))
+    for i, j in zip(edge[:-1], edge[1:]):
+        if side[i] == 0:
             cut = i + int(np.searchsorted(side[i:j], 1))
             rows, cols = slice(i, cut), slice(cut if cut < j else i, j)
             same = _alike(sketch[rows], sketch[cols])
             same[label[rows][:, None] == label[cols][None]] = -1
-            if every:
-                a, b = np.nonzero(same >= least)
-            else:
-                a = np.tile(np.arange(len(same)), 2)
-                b = np.concatenate((same.argmax(1), (same >= 0.9).argmax(1)))
-                close = same[a, b] >= least
-                a, b = a[close], b[close]
-            found.append(np.sort(np.stack((ids[rows][a], ids[cols][b])), axis=0))
+            yield order[rows], order[cols], same
+
+
+def _partners(least: float):
+    """For each document of a node its nearest partner, and the first one that is almost surely linked."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, found = table["id"].to_numpy(), [np.zeros((2, 0), np.int64)]
+        for rows, cols, same in _sides(table):
+            a = np.tile(np.arange(len(same)), 2)
+            b = np.concatenate((same.argmax(1), (same >= 0.9).argmax(1)))
+            close = same[a, b] >= least
+            found.append(np.sort(np.stack((ids[rows][a[close]], ids[cols][b[close]])), axis=0))
         a, b = np.unique(np.concatenate(found, axis=1), axis=1)
         return pa.table({"a": a, "b": b})
     return run
 
 
+def _remaining(least: float, shingle_words: int, percent: int):
+    """All links of a node between documents whose components are still apart.
+
+    Full sets are compared right here, so pairs that turn out unlinked are never written;
+    of two components one link is enough.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        ids, label, sets = table["id"].to_numpy(), table["label"].to_numpy().copy(), []
+        for _, value, count in T.shingle_sets(T.utf8(table["text"]), shingle_words):
+            sets += np.split(value, np.cumsum(count)[:-1])
+        found = []
+        for rows, cols, same in _sides(table):
+            for row, near in zip(rows, same):
+                others = cols[near >= least]
+                others = others[label[others] != label[row]]
+                if not len(others):
+                    continue
+                own, size = sets[row], np.array([len(sets[k]) for k in others])
+                value = np.concatenate([sets[k] for k in others])
+                hit = own[np.minimum(np.searchsorted(own, value), len(own) - 1)] == value
+                both = np.add.reduceat(hit.astype(np.int64), np.cumsum(size) - size)
+                for other in others[100 * both >= percent * (len(own) + size - both)]:
+                    if label[other] != label[row]:
+                        found.append((ids[row], ids[other]))
+                        label[label == label[other]] = label[row]
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
+        return pa.table({"a": a, "b": b})
+    return run
+
+
 def _confirm(shingle_words: int, percent: int):
     """Keep pairs with 100 * shared >= percent * union on the full shingle sets."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,29 +215,30 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     members = _nodes(kinds)
     texts = rows.join(own.select("id").distinct(), "id", "left_semi")
     labels = kinds.select("id", F.col("id").alias("label")).distinct()
-    tested = links = None
+    least, links, pairs = percent / 100 - SLACK, None, None
     hot = not members.filter(F.col("n") > NODE_ROWS).isEmpty()
-    for every in (False, False, True) if hot else (False, True):
+    for last in (False, False, True) if hot else (False, True):
         named = members.join(labels, "id")
         mixed = named.groupBy("node").agg(F.min("label").alias("l"), F.max("label").alias("h")).filter("l < h")
         open_nodes = written(named.join(mixed.select("node"), "node", "left_semi"), "open-nodes")
-        parts = parts_for(open_nodes.count(), NODE_ROWS)
-        tasks = (_tasks(open_nodes, tested is not None).join(kinds.select("id", "sketch"), "id")
-                 .withColumn("part", F.expr(f"pmod(node, {parts})")))
-        compare = _compare(percent / 100 - SLACK, every)
-        pairs = tasks.groupBy("part").applyInArrow(compare, "a long, b long").distinct()
-        pairs = written(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "pairs")
-        tested = pairs if tested is None else tested.union(pairs)
-        both = (pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-                .mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
-        new = written(both, "links")
+        tasks = _tasks(open_nodes, pairs is not None).join(kinds.select("id", "sketch"), "id")
+        tasks = tasks.withColumn("part", F.expr(f"pmod(node, {parts_for(open_nodes.count(), NODE_ROWS)})"))
+        if last:
+            new = tasks.join(texts, "id").groupBy("part").applyInArrow(_remaining(least, shingle_words, percent), "a long, b long")
+        else:
+            found = written(tasks.groupBy("part").applyInArrow(_partners(least), "a long, b long").distinct(), "pairs")
+            complete = not hot or pairs is not None
+            pairs = found if pairs is None else pairs.union(found)
+            new = (found.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+                   .mapInArrow(_confirm(shingle_words, percent), "a long, b long"))
+            # Who has no partner near the threshold after all blocks were compared will not have one later.
+            partnered = pairs.select("a").union(pairs.select("b")).toDF("id").distinct()
+            members = members.join(partnered, "id", "left_semi") if complete else members
+        new = written(new, "links")
         if links is not None and new.isEmpty():
             continue
         links = new if links is None else links.union(new)
-        found = components(links)
-        labels = kinds.select("id").distinct().join(found, "id", "left").select("id", F.coalesce("label", "id").alias("label"))
-        partnered = tested.select("a").union(tested.select("b")).toDF("id").distinct()
-        members = members.join(partnered, "id", "left_semi")
+        labels = kinds.select("id").distinct().join(components(links), "id", "left").select("id", F.coalesce("label", "id").alias("label"))
     named = own.withColumnRenamed("first", "kind").join(labels.withColumnRenamed("id", "kind"), "kind")
     named = named.groupBy("id").agg(F.min("label").alias("label"))
     out = sets.select("id", "n_shingles").join(named, "id", "left").select(
