@@ -1,47 +0,0 @@
-"""Reusable column expressions."""
-
-from cnvloom.functions.genomic import (
-    CANONICAL_CONTIGS,
-    GENOME_BUILDS,
-    VARIANT_TYPES,
-    add_chr,
-    gtf_attribute,
-    gtf_has_tag,
-    gtf_normalized,
-    gtf_tag,
-    gtf_value,
-    info_value,
-    interval_length,
-    is_canonical,
-    normalize_chr,
-    normalize_type,
-    parse_locus,
-    round_half_even_div,
-    strip_chr,
-    strip_ws,
-    to_double,
-    variant_id,
-)
-
-__all__ = [
-    "CANONICAL_CONTIGS",
-    "GENOME_BUILDS",
-    "VARIANT_TYPES",
-    "add_chr",
-    "gtf_attribute",
-    "gtf_has_tag",
-    "gtf_normalized",
-    "gtf_tag",
-    "gtf_value",
-    "info_value",
-    "interval_length",
-    "is_canonical",
-    "normalize_chr",
-    "normalize_type",
-    "parse_locus",
-    "round_half_even_div",
-    "strip_chr",
-    "strip_ws",
-    "to_double",
-    "variant_id",
-]

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 # The contigs that count as the primary assembly: chr1 to chr22, chrX and chrY.
 CANONICAL_CONTIGS = [f"chr{i}" for i in range(1, 23)] + ["chrX", "chrY"]
-CANONICAL_CONTIGS_BARE = [c[3:] for c in CANONICAL_CONTIGS]
 
 VARIANT_TYPES = ["DEL", "DUP"]
 GENOME_BUILDS = ["GRCh37", "GRCh38"]
@@ -106,15 +105,6 @@ def gtf_tag(norm: Column, tag: str) -> Column:
     return norm.contains(f';tag "{tag}"')
 
 
-def gtf_attribute(attr: Column | str, key: str) -> Column:
-    """Value of ``key "value";`` in a GTF attribute string, '' when the key is absent."""
-    return gtf_value(gtf_normalized(attr), key)
-
-
-def gtf_has_tag(attr: Column | str, tag: str) -> Column:
-    return gtf_tag(gtf_normalized(attr), tag)
-
-
 def info_value(info: Column | str, key: str) -> Column:
     """Value of ``key=value`` inside a ';'-separated VCF INFO string, null if absent."""
     v = F.regexp_extract(col_(info), rf"(?:^|;){key}=([^;]*)", 1)

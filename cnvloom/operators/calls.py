@@ -68,19 +68,6 @@ def repeated_rows(calls: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1))
 
 
-def problem_islands(regions: DataFrame, build: str, label: str = "problematic_regions") -> DataFrame:
-    """Merged islands of one region label and build on canonical contigs.
-
-    Output ``Chr, region_start, region_end`` ready for the coverage operators.
-    """
-    sel = (regions.filter((F.col("Region") == label) & (F.col("GenomeVersion") == build)
-                          & G.is_canonical("Chr"))
-           .select("Chr", "Start", "End"))
-    merged = I.merge_intervals(sel, ["Chr"])
-    return merged.select("Chr", F.col("Start").alias("region_start"),
-                         F.col("End").alias("region_end"))
-
-
 def variant_coverage(variants: DataFrame, islands: DataFrame,
                      out_col: str = "problematic_regions_Overlap",
                      bin_size: int = I.DEFAULT_BIN) -> DataFrame:

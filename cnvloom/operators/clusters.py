@@ -49,7 +49,7 @@ def _least_label(a_s, a_e, b_s, b_e):
     return F.when(take_b, b_s).otherwise(a_s), F.when(take_b, b_e).otherwise(a_e)
 
 
-def connected_labels(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_labels(links: DataFrame) -> DataFrame:
     """``Chr, Type, Start, End, lStart, lEnd``: least member of each node's component."""
     spark = links.sparkSession
     checkpoint_root(spark)
@@ -59,7 +59,7 @@ def connected_labels(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     edges = both.checkpoint()
     labels = (edges.select(*NODE).distinct()
               .withColumn("lStart", F.col("Start")).withColumn("lEnd", F.col("End"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nb_labels = labels.select("Chr", "Type", F.col("Start").alias("nStart"),
                                   F.col("End").alias("nEnd"), F.col("lStart").alias("mS"),
                                   F.col("lEnd").alias("mE"))
@@ -79,7 +79,6 @@ def connected_labels(links: DataFrame, max_rounds: int = 10_000) -> DataFrame:
         labels = new.drop("oS", "oE")
         if changed == 0:
             return labels
-    raise RuntimeError("connected components did not converge")
 
 
 def variant_clusters(variants: DataFrame, min_fraction: float = MIN_RECIPROCAL) -> DataFrame:

@@ -8,8 +8,6 @@ the same schema.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,12 +94,18 @@ def attach_constraint(genes: DataFrame, constraint: DataFrame) -> DataFrame:
 
 
 def attach_transcript_metadata(genes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Add gene name, bounds, exon count and problematic fraction by transcript ID."""
+    """Add gene name, bounds, exon count and problematic fraction by transcript ID.
+
+    A transcript that the catalogue lists more than once counts once, with its least
+    ``(name, start, stop, exon count, fraction)``, so no gene row is repeated.
+    """
     meta = catalog.select(F.col("Transcript_ID").alias("_tx"), "Gene_Name",
                           F.col("Start").cast("bigint").alias("Transcript_Start"),
                           F.col("Stop").cast("bigint").alias("Transcript_Stop"),
                           F.col("Exon_count").cast("bigint").alias("Exon_count"),
                           "Transcript_problematic_regions_Overlap")
+    least = F.min(F.struct(*[c for c in meta.columns if c != "_tx"]))
+    meta = meta.groupBy("_tx").agg(least.alias("m")).select("_tx", "m.*")
     return genes.join(meta, genes["Transcript_ID"] == meta["_tx"], "left").drop("_tx")
 
 
@@ -116,8 +120,12 @@ def native_annotations(hits: DataFrame, ranges: DataFrame, consequences: DataFra
     """Annotation rows computed from transcript hits instead of annotator output.
 
     Exon overlap is the covered share of exons and transcript overlap the
-    covered share of the transcript, both numeric.
+    covered share of the transcript, both numeric. A variant has one row for each
+    transcript ID, also if gene models list the transcript twice.
     """
+    keys = ["CNV_ID", "Transcript_ID"]
+    hits = (hits.groupBy(*keys).agg(F.min(F.struct(*[c for c in hits.columns if c not in keys])).alias("h"))
+            .select(*keys, "h.*"))
     j = (hits.join(ranges, on=["CNV_ID", "Transcript_ID"], how="left")
          .join(consequences, on=["CNV_ID", "Transcript_ID"], how="left")
          .join(max_af, on="CNV_ID", how="left"))
@@ -140,6 +148,3 @@ def native_annotations(hits: DataFrame, ranges: DataFrame, consequences: DataFra
         F.when(F.col("overlap_bp") > 0, F.col("overlap_bp") / tlen).alias("Transcript_Overlap"),
         F.coalesce("Gnomad_Max_AF", F.lit(0.0)).alias("Gnomad_Max_AF"))
 
-
-def union_all(dfs: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), dfs)

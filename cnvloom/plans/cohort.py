@@ -23,15 +23,35 @@ from cnvloom.session import materialize
 from cnvloom.sources import tables
 
 
+# Genome build of the annotator's output, unless a run says otherwise.
+ANNOTATED_BUILD = "GRCh38"
+
+
 class Cohort:
-    def __init__(self, spark: SparkSession, data_dir: str, build: str = "GRCh38"):
+    """Tables of one run.
+
+    ``gene_source`` says how the gene table is made: ``"annotations"`` from annotator
+    output, which must be of the run's build (``annotated_build``), or ``"native"`` from
+    gene models and population sites. By default the build that has annotator output uses
+    it and the other is computed. ``files`` names inputs that are not in ``data_dir``.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, build: str = "GRCh38",
+                 gene_source: str | None = None, annotated_build: str = ANNOTATED_BUILD,
+                 files: dict[str, str] | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.build = C.check_build(build)
+        self.files = files
+        self.gene_source = gene_source or ("annotations" if build == annotated_build else "native")
+        if self.gene_source not in ("annotations", "native"):
+            raise ValueError(f"unknown gene source: {gene_source}")
+        if self.gene_source == "annotations" and build != annotated_build:
+            raise ValueError(f"annotator output is of {annotated_build}, the run of {build}")
         self._islands: dict[tuple[str, str], DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return tables.load(self.spark, self.data_dir, name)
+        return tables.load(self.spark, self.data_dir, name, self.build, self.files)
 
     # calls
     @cached_property
@@ -125,6 +145,11 @@ class Cohort:
                                     P.variant_max_af(self.variants, self.matches))
         return GN.gene_db(ann, self.constraint, self.catalog())
 
+    @cached_property
+    def gene_table(self) -> DataFrame:
+        """The gene table of the run's build, from the source chosen for it."""
+        return self.gene_db if self.gene_source == "annotations" else self.native_gene_db
+
     # recurrent CNVs
     @cached_property
     def gene_sets(self) -> DataFrame:
@@ -136,7 +161,7 @@ class Cohort:
 
     @cached_property
     def full_matches(self) -> DataFrame:
-        hits = materialize(R.exonic_canonical_hits(self.gene_db))
+        hits = materialize(R.exonic_canonical_hits(self.gene_table))
         return R.full_matches(hits, self.members, self.build)
 
     @cached_property

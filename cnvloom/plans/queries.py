@@ -126,6 +126,14 @@ def multi_region_coverage(spark: SparkSession, data_dir: str, build: str = "GRCh
         "CNV_ID", *[f"{s}_Overlap" for s in REGION_SETS])
 
 
+def named_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of each variant by every track of browser regions but the chromosome bands."""
+    co = Cohort(spark, data_dir)
+    tracks = co.table("region_tracks").filter((F.col("build") == "GRCh38") & (F.col("track") != "cytoband"))
+    return RG.named_coverage(co.variants.select("CNV_ID", *C.VARIANT_KEY), tracks.select(
+        F.col("track").alias("region_set"), F.col("chrom").alias("Chr"), F.col("chromStart").alias("Start"), F.col("chromEnd").alias("End")))
+
+
 def cnv_db_build(spark: SparkSession, data_dir: str, build: str = "GRCh38",
                  out_dir: str | None = None) -> DataFrame:
     """cnvDB: valid calls with problematic-region coverage, written as Parquet.
@@ -246,9 +254,10 @@ def gene_set_full_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Cohort(spark, data_dir).full_matches
 
 
-def recurrent_flagging(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def recurrent_flagging(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       build: str = "GRCh38") -> DataFrame:
     """Flagged cnvDB written as Parquet, with per-set sample counts as tab text."""
-    co = Cohort(spark, data_dir)
+    co = Cohort(spark, data_dir, build)
     out = _out(spark, out_dir, "cohort")
     path = io.write_parquet(co.flagged, f"{out}/cnvDB_rCNV.parquet")
     flagged = spark.read.parquet(path)
@@ -295,15 +304,24 @@ def loeuf_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select("rank", "gene_id", "transcript", "LOEUF", "window_id")
 
 
-def burden_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def burden_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  size: int = B.WINDOW_SIZE, overlap_col: str = B.OVERLAP_COLUMN,
+                  threshold: float = B.OVERLAP_THRESHOLD) -> DataFrame:
+    """Burden table, written as Parquet; see the operator for the options."""
     co = Cohort(spark, data_dir)
     B.check_constraint_columns(co.constraint)
-    report = B.burden_report(co.cnv_db, co.gene_db, co.constraint)
+    report = B.burden_report(co.cnv_db, co.gene_db, co.constraint, size, overlap_col, threshold)
     out = _out(spark, out_dir, "cohort")
     path = io.write_parquet(report, f"{out}/burden.parquet")
     return spark.read.parquet(path)
 
 
+def sample_constraint_burden(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sample, how many constraint-scored genes its calls hit and how intolerant they are."""
+    co = Cohort(spark, data_dir)
+    return B.sample_constraint_burden(co.clean, co.gene_db)
+
+
 def cnv_most_constrained_gene(spark: SparkSession, data_dir: str) -> DataFrame:
     g = Cohort(spark, data_dir).gene_db.filter((F.col("Exon_Overlap") > 0) & F.col("CANONICAL"))
     best = F.min(F.when(F.col("LOEUF").isNotNull(),

@@ -377,7 +377,9 @@ gene_db AS (
          k.Start AS Transcript_Start, k.Stop AS Transcript_Stop, k.Exon_count,
          k.Transcript_problematic_regions_Overlap
   FROM ann a LEFT JOIN constraint_metrics c ON c.transcript = a.Transcript_ID
-  LEFT JOIN catalog k ON k.Transcript_ID = a.Transcript_ID)"""
+  LEFT JOIN (SELECT * FROM catalog QUALIFY row_number() OVER (PARTITION BY Transcript_ID
+             ORDER BY Gene_Name, Start, Stop, Exon_count, Transcript_problematic_regions_Overlap) = 1) k
+    ON k.Transcript_ID = a.Transcript_ID)"""
 
 GENE_DB_SQL = f"""
 WITH {_MERGED_REGIONS}, {_GENE_DB}

@@ -58,25 +58,20 @@ def resolve_columns(df: DataFrame, wanted: list[str]) -> DataFrame:
     return df
 
 
-def _call_schema_for(file_schema: T.StructType) -> T.StructType:
-    """Declared call schema, with extra input columns appended as they are."""
-    known = {f.name.lower() for f in CALL_SCHEMA.fields}
-    extras = [f for f in file_schema.fields if f.name.lower() not in known]
-    return T.StructType(list(CALL_SCHEMA.fields) + extras)
-
-
 def read_calls(spark: SparkSession, path: str) -> DataFrame:
     """Read a call table (Parquet, or headered TSV optionally gzipped).
 
     Required names are matched ignoring case, ``SampleID`` is always text and
-    extra columns are kept. Parquet is read with the declared schema, so the
-    vectorized reader casts and prunes at the scan.
+    extra columns are kept. Parquet is read with the types of the file, so a table
+    whose sample IDs are whole numbers is read too; declared columns it lacks are null.
     """
     if _is_parquet(path):
-        file_schema = spark.read.parquet(path).schema
-        resolve_columns(spark.createDataFrame([], file_schema), CALL_REQUIRED)
-        df = spark.read.schema(_call_schema_for(file_schema)).parquet(path)
-        return resolve_columns(df, CALL_REQUIRED)
+        df = resolve_columns(spark.read.parquet(path), CALL_REQUIRED)
+        own = {c.lower(): c for c in df.columns}
+        declared = [F.col(own[f.name.lower()]).cast(f.dataType).alias(f.name) if f.name.lower() in own
+                    else F.lit(None).cast(f.dataType).alias(f.name) for f in CALL_SCHEMA.fields]
+        known = {f.name.lower() for f in CALL_SCHEMA.fields}
+        return df.select(*declared, *[c for c in df.columns if c.lower() not in known])
     header = spark.read.option("sep", "\t").option("header", True).csv(path).schema
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in header.fields])
     raw = spark.read.schema(text).option("sep", "\t").option("header", True).csv(path)
