@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cnvloom.llm.tables import written
+
 #: Licence identifiers with the notices that usually stand for them.
 TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -94,7 +96,7 @@ def scan_licences(files: DataFrame, least: float = 0.7, templates: list[tuple[st
     kind = rows.schema["id"].dataType.simpleString()
     found = rows.mapInArrow(_scan(templates, least), f"id {kind}, path string, stated string, score double")
     folder, name = F.regexp_extract("path", r"^(.*)/[^/]*$", 1), F.regexp_extract("path", r"([^/]*)$", 1)
-    found = found.withColumn("folder", folder)
+    found = written(found.withColumn("folder", folder), "stated-licences")
     own = (found.filter(F.col("stated").isNotNull() & name.rlike(LICENCE_FILE)).groupBy("folder")
            .agg(F.min(F.struct((-F.col("score")).alias("s"), "stated"))["stated"].alias("given")))
     # Each directory is looked up once, however many files it holds.
