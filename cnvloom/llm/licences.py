@@ -1,8 +1,9 @@
 """Licences of files: stated in the file, or inherited from the nearest directory that has one.
 
-Every line of every text is compared with short templates by the cosine of their TF-IDF
-vectors. A line can only reach the threshold if it holds one of a template's few heaviest
-words, so one search for those words skips all other lines without missing any. Licence
+Every sentence of every text is compared with short templates by the cosine of their TF-IDF
+vectors. A sentence can only reach the threshold if it holds one of a template's longer
+words, taken until the others together weigh too little; one search for those, which are
+mostly rare, skips all others without missing any. Licence
 files (LICENSE, COPYING) speak for their directory and all below it; a file without a
 notice of its own takes that of its nearest ancestor.
 """
@@ -31,7 +32,10 @@ TEMPLATES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
+#: Words that stand in nearly every English text, so finding one says little.
+COMMON = set("a and any are by for from in is of or the this to with".split())
 WORD = re.compile(r"[a-z0-9]+(?:[.-][a-z0-9]+)*")
+SENTENCE_END = re.compile(r"(?<=[.:;]) +(?=[A-Z])")
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([-._].*)?$"
 
 
@@ -42,30 +46,32 @@ class _Templates:
         held = Counter(w for bag in bags for w in bag)
         self.idf = {w: math.log((len(bags) + 1) / n) for w, n in held.items()}
         self.unknown = math.log(len(bags) + 1)
-        self.vectors, heavy = [], set()
+        self.vectors, needed = [], set()
         for bag in bags:
             vector = {w: n * self.idf[w] for w, n in bag.items()}
             norm = math.sqrt(sum(v * v for v in vector.values()))
             self.vectors.append({w: v / norm for w, v in vector.items()})
             rest = 1.0
-            for w, v in sorted(self.vectors[-1].items(), key=lambda x: -x[1]):
-                if rest < least ** 2:
+            for w, v in sorted(self.vectors[-1].items(), key=lambda x: (x[0] in COMMON, -len(x[0]))):
+                if rest < 0.999 * least ** 2:
                     break
-                heavy.add(w)
+                needed.add(w)
                 rest -= v * v
-        self.heavy = re.compile("|".join(map(re.escape, sorted(heavy, key=len, reverse=True))), re.I)
+        self.needed = needed
 
     def best(self, text: str) -> tuple[str | None, float | None]:
-        """The best template of any line, the first by name on a tie."""
-        found, at = (0.0, ""), 0
-        while hit := self.heavy.search(text, at):
-            start, end = text.rfind("\n", 0, hit.start()) + 1, text.find("\n", hit.end())
-            at = end = len(text) if end < 0 else end
-            # Notices stand in sentences; a long line is compared sentence by sentence.
-            for part in re.split(r"(?<=[.:;]) +(?=[A-Z])", text[start:end]):
-                if not self.heavy.search(part):
-                    continue
+        """The best template of any sentence, the first by name on a tie."""
+        found, low = (0.0, ""), text.lower()
+        if not any(w in low for w in self.needed):
+            return None, None
+        for line in text.split("\n"):
+            low = line.lower()
+            if not any(w in low for w in self.needed):
+                continue
+            for part in SENTENCE_END.split(line):
                 bag = Counter(WORD.findall(part.lower()))
+                if self.needed.isdisjoint(bag):
+                    continue
                 norm = math.sqrt(sum((n * self.idf.get(w, self.unknown)) ** 2 for w, n in bag.items())) or 1.0
                 for name, vector in zip(self.names, self.vectors):
                     score = sum(v * bag[w] * self.idf[w] for w, v in vector.items() if w in bag) / norm
