@@ -1,14 +1,15 @@
 """Web pages in ZIP-packaged WARC archives, written and read by byte ranges.
 
 An archive is a ZIP file with two stored (uncompressed) members: the WARC records and an
-index with one JSON line for each record. Because members are stored, a record lies in the
-file as it is: the reader parses the ZIP's central directory (with its ZIP64 forms),
+index with one JSON line for each record. Each record is a gzip stream of its own and the
+members are stored as they are, so a record can be read alone: the reader parses the ZIP's central directory (with its ZIP64 forms),
 reads the index and then only the byte ranges of records, without unpacking anything.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import struct
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from cnvloom.llm.tables import written
 from cnvloom.session import new_work_dir
 
-RECORDS, INDEX = "archive/data.warc", "indexes/index.jsonl"
+RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.jsonl"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 READ_BYTES = 4 << 20
 
@@ -66,6 +67,7 @@ def _write(folder: str, captured: str):
             with archive.open(RECORDS, "w", force_zip64=True) as member:
                 while first is not None:
                     record = warc_record(first["id"], first["url"], (first["html"] or "").encode(), first["refers_to"], captured)
+                    record = gzip.compress(record, 1, mtime=0)
                     member.write(record)
                     index.append(json.dumps({"id": first["id"], "offset": at, "length": len(record)}))
                     at += len(record)
@@ -160,7 +162,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 part, entries, first = entries[:n], entries[n:], entries[0]["offset"]
                 file.seek(members[RECORDS][0] + first)
                 data = file.read(part[-1]["offset"] + part[-1]["length"] - first)
-                rows = [{"page_id": e["id"]} | parse_record(data[e["offset"] - first:e["offset"] - first + e["length"]]) for e in part]
+                rows = [{"page_id": e["id"]} | parse_record(gzip.decompress(data[e["offset"] - first:e["offset"] - first + e["length"]])) for e in part]
                 yield pa.RecordBatch.from_pylist(rows, schema=kinds)
 
 
