@@ -1,6 +1,8 @@
 """Clusters of variants linked by reciprocal overlap (connected components).
 
-Links come from a self join keyed by length class and start cell. Components are found by min-label
+Variants so alike in start and end that all of them must link form a cell, and cells link
+through one representative each, so a pile of near-identical variants costs links in
+proportion to its size, not to its square. Components are found by min-label
 propagation with pointer jumping: every round each node takes the least label
 among itself and its neighbours, then the label of its label. Labels only
 decrease and always name a member of the same component, so the fixed point is
@@ -11,36 +13,67 @@ and a lost executor only repeats the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cnvloom.functions import genomic as G
 from cnvloom.operators import intervals as I
-from cnvloom.session import checkpoint_root
+from cnvloom.session import checkpoint_root, materialize
 
 NODE = ["Chr", "Type", "Start", "End"]
 MIN_RECIPROCAL = 0.5
+# Side of a cell, as a share of the part of their length that linked variants need not share.
+CELL_SHARE = 0.25
+
+
+def _bounds() -> list[Column]:
+    return [F.min("Start").alias("s_lo"), F.max("Start").alias("s_hi"),
+            F.min("End").alias("e_lo"), F.max("End").alias("e_hi")]
 
 
 def reciprocal_links(variants: DataFrame, min_fraction: float = MIN_RECIPROCAL) -> DataFrame:
-    """Undirected links ``Chr, Type, Start, End, nStart, nEnd`` (each pair once, a < n).
+    """Links ``Chr, Type, Start, End, nStart, nEnd`` that connect what reciprocal overlap connects.
 
-    Two variants of one Chr and Type link when their shared positions are at
-    least ``min_fraction`` of each one's length (``min_fraction`` >= 0.5, so the
-    candidate keys of ``reciprocal_pairs`` are exact).
+    Two variants of one Chr and Type belong together when their shared positions are at
+    least ``min_fraction`` (0.5 to below 1) of each one's length. Not every such pair is
+    returned, but the links have the same connected components. A cell's members link to
+    its least member. Two cells link if any of their members do: mostly the cells' bounds
+    settle that, and only where they leave it open are members compared.
     """
-    if min_fraction < 0.5:
-        raise ValueError("reciprocal fraction below 0.5 is not supported")
-    a = variants.select(*NODE)
-    b = variants.select("Chr", "Type", F.col("Start").alias("nStart"), F.col("End").alias("nEnd"))
-    pairs = I.reciprocal_pairs(a, b, ["Chr", "Type"], ("Start", "End"), ("nStart", "nEnd"))
-    shared = I.closed_share(F.col("Start"), F.col("End"), F.col("nStart"), F.col("nEnd"))
-    len_a = F.col("End") - F.col("Start") + 1
-    len_b = F.col("nEnd") - F.col("nStart") + 1
-    ordered = (F.col("Start") < F.col("nStart")) | (
-        (F.col("Start") == F.col("nStart")) & (F.col("End") < F.col("nEnd")))
-    return pairs.filter(ordered & (shared >= F.lit(min_fraction) * len_a)
-                        & (shared >= F.lit(min_fraction) * len_b))
+    if not 0.5 <= min_fraction < 1:
+        raise ValueError("the reciprocal fraction must be at least 0.5 and below 1")
+    # A power of two, so that a cell never straddles the start cells of ``reciprocal_pairs``.
+    depth = math.ceil(-math.log2((1 - min_fraction) * CELL_SHARE))
+    width = F.greatest(F.lit(1.0), F.pow(F.lit(2.0), I.length_class("Start", "End") - depth))
+    cell = [*NODE[:2], "_class", "_s", "_e"]
+    members = variants.select(*NODE).distinct().withColumns({
+        "_class": I.length_class("Start", "End"), "_s": F.floor(F.col("Start") / width),
+        "_e": F.floor(F.col("End") / width)})
+    cells = materialize(members.groupBy(*cell).agg(F.min(F.struct("Start", "End")).alias("_least"), *_bounds())
+                        .select("*", "_least.*").drop("_least"))
+    a = cells.drop("_class", "_s", "_e")
+    b = a.select("Chr", "Type", *[F.col(c).alias(f"n{c}") for c in a.columns[2:]])
+    shared = I.closed_share
+    sure = shared(F.col("s_hi"), F.col("e_lo"), F.col("ns_hi"), F.col("ne_lo")) >= F.lit(min_fraction) * (
+        F.greatest(F.col("e_hi") - F.col("s_lo"), F.col("ne_hi") - F.col("ns_lo")) + 1)
+    possible = shared(F.col("s_lo"), F.col("e_hi"), F.col("ns_lo"), F.col("ne_hi")) >= F.lit(min_fraction) * (
+        F.greatest(F.col("e_lo") - F.col("s_hi"), F.col("ne_lo") - F.col("ns_hi")) + 1)
+    link = ["Chr", "Type", "Start", "End", "nStart", "nEnd"]
+    near = materialize(I.reciprocal_pairs(a, b, ["Chr", "Type"], ("Start", "End"), ("nStart", "nEnd"))
+                       .filter((F.struct("Start", "End") < F.struct(F.col("nStart").alias("Start"), F.col("nEnd").alias("End"))) & possible)
+                       .select(*link, sure.alias("sure")))
+    inside = members.join(cells.select(*cell, F.col("Start").alias("nStart"), F.col("End").alias("nEnd")), cell)
+    one = inside.select("Chr", "Type", F.col("nStart").alias("Start"), F.col("nEnd").alias("End"),
+                        F.col("Start").alias("aS"), F.col("End").alias("aE"))
+    other = inside.select("Chr", "Type", "nStart", "nEnd", F.col("Start").alias("bS"), F.col("End").alias("bE"))
+    longest = F.greatest(F.col("aE") - F.col("aS"), F.col("bE") - F.col("bS")) + 1
+    compared = (near.filter("not sure").join(one, link[:4]).join(other, ["Chr", "Type", "nStart", "nEnd"])
+                .filter(shared(F.col("aS"), F.col("aE"), F.col("bS"), F.col("bE")) >= F.lit(min_fraction) * longest)
+                .select(*link).distinct())
+    return (near.filter("sure").select(*link).unionByName(compared)
+            .unionByName(inside.filter("Start <> nStart or End <> nEnd").select(*link)))
 
 
 def _least_label(a_s, a_e, b_s, b_e):

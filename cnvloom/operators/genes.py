@@ -8,7 +8,7 @@ the same schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,8 @@ from cnvloom.functions import genomic as G
 
 PLACEHOLDER = "-"
 FREQ_PREFIX = "gnomad_"
+# Percentages are given with two decimals, so equal ones may differ by one unit of the last.
+PERCENT_TOLERANCE = 0.015
 
 ANNOTATION_COLUMNS = ["CNV_ID", "Location", "Allele", "Gene_ID", "Transcript_ID", "Consequence",
                       "BIOTYPE", "CANONICAL", "MANE", "EXON", "INTRON", "Exon_Overlap",
@@ -148,3 +150,27 @@ def native_annotations(hits: DataFrame, ranges: DataFrame, consequences: DataFra
         F.when(F.col("overlap_bp") > 0, F.col("overlap_bp") / tlen).alias("Transcript_Overlap"),
         F.coalesce("Gnomad_Max_AF", F.lit(0.0)).alias("Gnomad_Max_AF"))
 
+
+def compare_annotations(annotations: DataFrame, hits: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Whether annotator rows and computed transcript hits agree, per variant and transcript.
+
+    ``status`` is ``annotator_only``, ``computed_only``, ``same`` if a row of each side has
+    the same exons and, within rounding, the same percent of the transcript, or else
+    ``different``. Rows without transcript count as transcript ``-``; rows without variant
+    are left out and repeated rows change nothing.
+    """
+    keys = ["CNV_ID", "Transcript_ID"]
+
+    def side(rows: DataFrame, percent: Column, name: str) -> DataFrame:
+        return (rows.filter(F.col("CNV_ID").isNotNull())
+                .select("CNV_ID", F.coalesce("Transcript_ID", F.lit("-")).alias("Transcript_ID"),
+                        F.struct("EXON", percent.alias("percent")).alias(name)).distinct())
+
+    told = side(annotations, F.col("Transcript_Overlap") * 100, "told")
+    computed = side(hits.join(ranges.select(*keys, "EXON"), keys, "left"), F.col("OverlapPC"), "computed")
+    a, b = F.col("told.percent"), F.col("computed.percent")
+    agree = F.col("told.EXON").eqNullSafe(F.col("computed.EXON")) & F.coalesce(
+        F.abs(a - b) < PERCENT_TOLERANCE, a.isNull() & b.isNull())
+    status = (F.when(F.max("computed").isNull(), "annotator_only").when(F.max("told").isNull(), "computed_only")
+              .when(F.bool_or(agree), "same").otherwise("different"))
+    return told.join(computed, keys, "full").groupBy(*keys).agg(status.alias("status"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cnvloom.functions import genomic as G
+from cnvloom.operators import skew as SK
 
 
 def exonic_canonical_hits(gene_db: DataFrame) -> DataFrame:
@@ -64,9 +65,14 @@ def recurrent_labels(matches: DataFrame) -> DataFrame:
                                              F.lower(F.col("Type"))).alias("rCNV_ID"))
 
 
-def flag_recurrent(cnv_db: DataFrame, labels: DataFrame) -> DataFrame:
-    """cnvDB plus ``rCNV_ID`` (null without a full match); the row count is unchanged."""
-    return cnv_db.join(labels, on="CNV_ID", how="left").select(*cnv_db.columns, "rCNV_ID")
+def flag_recurrent(cnv_db: DataFrame, labels: DataFrame, counts: DataFrame) -> DataFrame:
+    """cnvDB plus ``rCNV_ID`` (null without a full match); the row count is unchanged.
+
+    ``counts`` has the number of calls ``n_calls`` of each ``CNV_ID``, by which variants
+    that a large share of the cohort carries are spread over several tasks.
+    """
+    joined = SK.salted_join(cnv_db, labels, ["CNV_ID"], counts.select("CNV_ID", "n_calls"), "n_calls")
+    return joined.select(*cnv_db.columns, "rCNV_ID")
 
 
 def recurrent_sample_counts(flagged: DataFrame, gene_sets: DataFrame) -> DataFrame:

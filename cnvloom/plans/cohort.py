@@ -2,7 +2,7 @@
 
 A ``Cohort`` names the input folder and build; each property is a DataFrame
 built from the operators, so a query pulls in only what it needs. Small tables
-that many branches read (merged islands, gene-set members) are written once to
+that many branches read (variants, gene features, merged islands) are written once to
 the checkpoint folder; everything else stays lazy.
 """
 
@@ -33,16 +33,18 @@ class Cohort:
     ``gene_source`` says how the gene table is made: ``"annotations"`` from annotator
     output, which must be of the run's build (``annotated_build``), or ``"native"`` from
     gene models and population sites. By default the build that has annotator output uses
-    it and the other is computed. ``files`` names inputs that are not in ``data_dir``.
+    it and the other is computed. ``files`` names inputs that are not in ``data_dir``;
+    ``calls`` is a call table to use instead of the one there.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, build: str = "GRCh38",
                  gene_source: str | None = None, annotated_build: str = ANNOTATED_BUILD,
-                 files: dict[str, str] | None = None):
+                 files: dict[str, str] | None = None, calls: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
         self.build = C.check_build(build)
         self.files = files
+        self.calls = calls
         self.gene_source = gene_source or ("annotations" if build == annotated_build else "native")
         if self.gene_source not in ("annotations", "native"):
             raise ValueError(f"unknown gene source: {gene_source}")
@@ -56,7 +58,7 @@ class Cohort:
     # calls
     @cached_property
     def raw_calls(self) -> DataFrame:
-        return self.table("cnv_calls")
+        return self.table("cnv_calls") if self.calls is None else self.calls
 
     @cached_property
     def clean(self) -> DataFrame:
@@ -68,7 +70,7 @@ class Cohort:
 
     @cached_property
     def variants(self) -> DataFrame:
-        return C.unique_variants(self.clean)
+        return materialize(C.unique_variants(self.clean))
 
     # regions
     @cached_property
@@ -89,7 +91,7 @@ class Cohort:
     # gene models
     @cached_property
     def features(self) -> DataFrame:
-        return TX.gtf_features(self.table("gene_models"))
+        return materialize(TX.gtf_features(self.table("gene_models")))
 
     def catalog(self, build: str | None = None) -> DataFrame:
         b = build or self.build
@@ -101,7 +103,7 @@ class Cohort:
 
     @cached_property
     def hits(self) -> DataFrame:
-        return TX.transcript_hits(self.variants, self.transcripts)
+        return materialize(TX.transcript_hits(self.variants, self.transcripts))
 
     @cached_property
     def parts(self) -> DataFrame:
@@ -109,8 +111,8 @@ class Cohort:
 
     @cached_property
     def exon_ranges(self) -> DataFrame:
-        return TX.exon_intron_ranges(self.hits, self.parts,
-                                     TX.exon_counts_by_transcript(self.features, self.build))
+        return materialize(TX.exon_intron_ranges(
+            self.hits, self.parts, TX.exon_counts_by_transcript(self.features, self.build)))
 
     @cached_property
     def consequences(self) -> DataFrame:
@@ -159,11 +161,18 @@ class Cohort:
     def members(self) -> DataFrame:
         return materialize(R.gene_set_members(self.gene_sets))
 
+    @cached_property
+    def exonic_hits(self) -> DataFrame:
+        """Genes hit by each variant on an exon of a canonical transcript, from the run's source."""
+        if self.gene_source == "annotations":
+            return materialize(R.exonic_canonical_hits(self.gene_db))
+        hits = TX.native_exonic_gene_hits(self.hits, self.exon_ranges).select("CNV_ID", "Gene_ID")
+        return materialize(hits.join(self.variants.select("CNV_ID", "Type"), "CNV_ID"))
+
     @cached_property
     def full_matches(self) -> DataFrame:
-        hits = materialize(R.exonic_canonical_hits(self.gene_table))
-        return R.full_matches(hits, self.members, self.build)
+        return R.full_matches(self.exonic_hits, self.members, self.build)
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return R.flag_recurrent(self.cnv_db, R.recurrent_labels(self.full_matches))
+        return R.flag_recurrent(self.cnv_db, R.recurrent_labels(self.full_matches), self.variants)

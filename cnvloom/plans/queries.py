@@ -18,6 +18,7 @@ from cnvloom.operators import calls as C
 from cnvloom.operators import clusters as CL
 from cnvloom.operators import cohort as CH
 from cnvloom.operators import consequences as CQ
+from cnvloom.operators import genes as GN
 from cnvloom.operators import genesets as D
 from cnvloom.operators import intervals as I
 from cnvloom.operators import model as M
@@ -25,6 +26,7 @@ from cnvloom.operators import population as P
 from cnvloom.operators import profile as PR
 from cnvloom.operators import recurrent as R
 from cnvloom.operators import regions as RG
+from cnvloom.operators import skew as SK
 from cnvloom.operators import transcripts as TX
 from cnvloom.plans.cohort import Cohort
 from cnvloom.plans.pipeline import annotate_cohort as _annotate_cohort
@@ -76,6 +78,16 @@ def cnv_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.cnv_regions(Cohort(spark, data_dir).clean)
 
 
+def carrier_depth_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of positions with the same number of carriers, per chromosome and type."""
+    return CH.carrier_depth(Cohort(spark, data_dir).clean)
+
+
+def cohort_variant_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carrier frequency of each variant in the cohort, near-identical ones included."""
+    return CH.variant_frequency(Cohort(spark, data_dir).clean)
+
+
 def sample_genome_altered(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.sample_genome_altered(Cohort(spark, data_dir).clean)
 
@@ -229,6 +241,16 @@ def gene_db_from_annotations(spark: SparkSession, data_dir: str,
     return spark.read.parquet(path)
 
 
+def annotation_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Agreement of annotator rows with computed hits; pairs per status go to a tab file."""
+    co = Cohort(spark, data_dir)
+    out = _out(spark, out_dir, "comparison")
+    path = io.write_parquet(GN.compare_annotations(co.annotations, co.hits, co.exon_ranges), f"{out}/comparison.parquet")
+    compared = spark.read.parquet(path)
+    io.write_tsv(compared.groupBy("status").count(), f"{out}/pairs_per_status.tsv", single_file=True)
+    return compared
+
+
 def variant_consequence_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most severe consequence of each annotated variant, overall and on canonical transcripts."""
     return CQ.most_severe_consequence(Cohort(spark, data_dir).gene_db)
@@ -267,9 +289,12 @@ def recurrent_flagging(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def recurrent_sample_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Carriers of every recurrent CNV, computed once and also written as tab text."""
     co = Cohort(spark, data_dir)
-    counts = R.recurrent_sample_counts(co.flagged, co.gene_sets)
+    carriers = co.clean.join(R.recurrent_labels(co.full_matches), "CNV_ID").select("rCNV_ID", "SampleID").distinct()
     out = _out(spark, out_dir, "cohort")
+    path = io.write_parquet(R.recurrent_sample_counts(carriers, co.gene_sets), f"{out}/rCNV_counts.parquet")
+    counts = spark.read.parquet(path).orderBy("rCNV_ID")
     io.write_tsv(counts, f"{out}/rCNV_counts.tsv", header=True, single_file=True)
     return counts
 
@@ -340,7 +365,7 @@ def rare_exonic_calls(spark: SparkSession, data_dir: str, max_af: float = 0.01)
              .groupBy("CNV_ID", "Gene_ID")
              .agg(F.min(F.struct(F.col("LOEUF").isNull(), F.col("LOEUF"), F.col("Gene_Name")))
                   .alias("b")))
-    j = calls.join(genes, on="CNV_ID", how="inner")
+    j = SK.salted_join(calls, genes, ["CNV_ID"], co.variants.select("CNV_ID", "n_calls"), "n_calls", "inner")
     return j.select("SampleID", "CNV_ID", "Gene_ID", "Type",
                     F.col("b.Gene_Name").alias("Gene_Name"), F.col("b.LOEUF").alias("LOEUF"))
 
