@@ -167,8 +167,13 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_archives(archives: DataFrame) -> DataFrame:
-    """One row for each record of the archives listed in ``path``; a revisit has no ``html``."""
-    return archives.select("path").repartition(F.col("path")).mapInArrow(_read, READ)
+    """One row for each record of the archives listed in ``path``; a revisit has no ``html``.
+
+    The list is short but each archive is long, so it is dealt over a stated number of
+    tasks: by its size alone, adaptive execution would read all archives in one.
+    """
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return archives.select("path").repartition(tasks, "path").mapInArrow(_read, READ)
 
 
 def archived(pages: DataFrame, **options) -> DataFrame:
