@@ -100,8 +100,9 @@ def _partners(least: float):
     def run(table: pa.Table) -> pa.Table:
         ids, found = table["id"].to_numpy(), [np.zeros((2, 0), np.int64)]
         for rows, cols, same in _sides(table):
-            a = np.tile(np.arange(len(same)), 2)
-            b = np.concatenate((same.argmax(1), (same >= 0.9).argmax(1)))
+            # Columns need a partner of their own: between two blocks they are no rows of the task.
+            a = np.concatenate((np.tile(np.arange(len(same)), 2), same.argmax(0)))
+            b = np.concatenate((same.argmax(1), (same >= 0.9).argmax(1), np.arange(same.shape[1])))
             close = same[a, b] >= least
             found.append(np.sort(np.stack((ids[rows][a[close]], ids[cols][b[close]])), axis=0))
         a, b = np.unique(np.concatenate(found, axis=1), axis=1)

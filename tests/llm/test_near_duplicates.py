@@ -1,5 +1,8 @@
 import random
 
+import numpy as np
+import pyarrow as pa
+
 from cnvloom.llm import near_duplicates as N
 
 
@@ -53,6 +56,18 @@ def test_large_nodes_branch_on_and_are_cut_into_blocks(spark, monkeypatch):
     assert found(spark, rows, shingle_words=4) == brute_force(rows, 4, 80)
 
 
+def test_every_document_of_two_blocks_gets_a_partner():
+    """Document 1 is close to 2 and 3, which are too unlike to pair with each other."""
+    hub = np.arange(N.SKETCH, dtype=np.uint8)
+    left, right = hub.copy(), hub.copy()
+    left[:25] += 128
+    right[-26:] += 128
+    task = pa.table({"id": [1, 2, 3], "label": [1, 2, 3], "node": [0, 0, 0], "side": [0, 1, 1],
+                     "sketch": [x.tobytes() for x in (hub, left, right)]})
+    got = N._partners(0.8 - N.SLACK)(task)
+    assert list(zip(got["a"].to_pylist(), got["b"].to_pylist())) == [(1, 2), (1, 3)]
+
+
 def test_empty_table_and_null_ids(spark):
     assert found(spark, []) == {}
     df = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
