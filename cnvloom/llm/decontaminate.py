@@ -18,41 +18,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnvloom.llm import text as T
-from cnvloom.llm.tables import parts_for
+from cnvloom.llm.tables import parts_for, written
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
-#: Benchmark text indexed at once; a larger benchmark is searched in so many passes.
-INDEX_BYTES = 1 << 20
+#: Benchmark text that one task indexes; documents meet a larger benchmark part by part.
+INDEX_BYTES = 2 << 20
+#: Document text that one task searches.
+BLOCK_BYTES = 6 << 20
+ITEM = "key long, item long, n_pairs long, n_words long, question binary, answer binary, pairs array<struct<pair:long,times:int>>"
 FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
+def _spread(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """All positions of the ranges from ``first`` up to ``last``."""
+    size = last - first
+    return np.repeat(first - np.cumsum(size) + size, size) + np.arange(size.sum())
+
+
 class _Index:
-    """Impacts of word pairs on items, with their maxima by block and over all."""
-
-    def __init__(self, items: list[tuple[int, bytes, int]]):
-        self.ids = np.array([i for i, _, _ in items], np.int64)
-        hashes, count = T.words([t for _, t, _ in items])
-        parts = np.split(hashes, np.cumsum(count)[:-1])
-        self.question = [np.unique(w[:n]) for w, (_, _, n) in zip(parts, items)]
-        self.answer = [np.unique(w[n:]) for w, (_, _, n) in zip(parts, items)]
-        self.reach = max(32, int(count.max()))
-        pair, owner = T.shingles(hashes, count, 2)
-        self.pairs, at = np.unique(pair, return_inverse=True)
-        size = -(-len(items) // BLOCK_ITEMS) * BLOCK_ITEMS
-        times = np.zeros((len(self.pairs), size), np.float32)
-        np.add.at(times, (at, owner), 1)
-        held = (times > 0).sum(1)
-        idf = np.log(1 + (len(items) - held + 0.5) / (held + 0.5))
-        length = np.bincount(owner, minlength=size)
-        impact = idf[:, None] * times * (K1 + 1) / (times + K1 * (1 - B + B * length / length[:len(items)].mean()))
-        self.impact = (impact / np.maximum(impact.sum(0), 1e-9)).astype(np.float32)
-        self.by_block = self.impact.reshape(len(self.pairs), -1, BLOCK_ITEMS).max(2)
-        self.most = self.impact.max(1)
+    """Postings ``(pair, item, impact)`` in this order, with their maxima by block and over all.
+
+    ``n_items``, ``mean`` pairs of an item and ``reach`` describe the whole benchmark, of
+    which ``items`` may be a part.
+    """
+
+    def __init__(self, items: pa.Table, n_items: int, mean: float, reach: int):
+        self.ids, self.reach = items["item"].to_numpy(), reach
+        self.question, self.answer = ([np.frombuffer(x, T.U) for x in items[c].to_pylist()] for c in ("question", "answer"))
+        posting = items["postings"].combine_chunks()
+        owner = np.repeat(np.arange(len(self.ids)), posting.value_lengths().to_numpy())
+        pair, times, held = (posting.flatten().field(k).to_numpy() for k in range(3))
+        length = items["n_pairs"].to_numpy()[owner]
+        impact = np.log(1 + (n_items - held + 0.5) / (held + 0.5)) * times * (K1 + 1) / (times + K1 * (1 - B + B * length / mean))
+        impact /= np.maximum(np.bincount(owner, impact, len(self.ids)), 1e-9)[owner]
+        order = np.lexsort((owner, pair.view(T.U)))
+        pair, self.item, self.impact = pair.view(T.U)[order], owner[order], impact[order]
+        block = self.item // BLOCK_ITEMS
+        new = np.concatenate(([True], pair[1:] != pair[:-1]))
+        self.run = np.flatnonzero(new | np.concatenate(([True], block[1:] != block[:-1])))
+        self.block, self.by_block = block[self.run], np.maximum.reduceat(self.impact, self.run)
+        self.pairs, self.most = pair[new], np.maximum.reduceat(self.impact, np.flatnonzero(new))
+        self.first_run = np.append(np.searchsorted(self.run, np.flatnonzero(new)), len(self.run))
+        self.run = np.append(self.run, len(pair))
         self.bits = max(16, int(len(self.pairs)).bit_length() + 6)
         self.seen = np.zeros(1 << self.bits, bool)
         self.seen[self.pairs >> T.U(64 - self.bits)] = True
 
+    def scores(self, own: np.ndarray, least: float) -> Iterator[tuple[int, float]]:
+        """Items that reach ``least`` with the pairs ``own``, and their scores."""
+        runs = _spread(self.first_run[own], self.first_run[own + 1])
+        bound = np.bincount(self.block[runs], self.by_block[runs])
+        runs = runs[bound[self.block[runs]] >= least]
+        at = _spread(self.run[runs], self.run[runs + 1])
+        score = np.bincount(self.item[at], self.impact[at])
+        for item in np.flatnonzero(score >= least):
+            yield int(item), float(score[item])
+
     def search(self, texts: list[bytes], least: float, overlap: float) -> Iterator[tuple]:
         """Text index, item id, score and overlaps of each item found in each text."""
         hashes, count = T.words(texts)
@@ -75,21 +97,34 @@ class _Index:
         best: dict[tuple[int, int], tuple] = {}
         words_at = np.cumsum(count) - count
         for k in np.flatnonzero(np.add.reduceat(self.most[at], edge) >= least):
-            own = at[edge[k]:last[k]]
-            open_blocks = np.flatnonzero(self.by_block[own].sum(0) >= least)
-            for item in (open_blocks[:, None] * BLOCK_ITEMS + np.arange(BLOCK_ITEMS)).ravel():
-                score = float(self.impact[own, item].sum())
-                if score >= least:
-                    d = int(np.searchsorted(first, passage[edge[k]], "right")) - 1
-                    start = words_at[d] + max(0, int(passage[edge[k]] - first[d]) - 1) * self.reach
-                    near = hashes[start:min(start + 2 * self.reach + 1, words_at[d] + count[d])]
-                    shares = [np.isin(x[item], near).mean() if len(x[item]) else 1.0 for x in (self.question, self.answer)]
-                    if min(shares) >= overlap and score > best.get((d, item), (0,))[0]:
-                        best[d, item] = (score, *map(float, shares))
+            for item, score in self.scores(at[edge[k]:last[k]], least):
+                d = int(np.searchsorted(first, passage[edge[k]], "right")) - 1
+                start = words_at[d] + max(0, int(passage[edge[k]] - first[d]) - 1) * self.reach
+                near = hashes[start:min(start + 2 * self.reach + 1, words_at[d] + count[d])]
+                shares = [np.isin(x[item], near).mean() if len(x[item]) else 1.0 for x in (self.question, self.answer)]
+                if min(shares) >= overlap and score > best.get((d, item), (0,))[0]:
+                    best[d, item] = (score, *map(float, shares))
         for (d, item), found in best.items():
             yield d, int(self.ids[item]), *found
 
 
+def _read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words and word pairs of each item that has at least two words."""
+    for batch in batches:
+        out = []
+        for key, item, question, answer in zip(*[batch[c].to_pylist() for c in ("key", "item", "question", "answer")]):
+            words, (n, more) = T.words([(question or "").encode(), (answer or "").encode()])
+            if len(words) > 1:
+                n = n if more else n - n // 4
+                pair, times = np.unique(T.shingles(words, np.array([len(words)]), 2)[0].view(np.int64), return_counts=True)
+                out.append({"key": key, "item": item, "n_pairs": len(words) - 1, "n_words": len(words),
+                            "question": np.unique(words[:n]).tobytes(), "answer": np.unique(words[n:]).tobytes(),
+                            "pairs": [{"pair": p, "times": t} for p, t in zip(pair.tolist(), times.tolist())]})
+        kinds = {"key": pa.int64(), "item": pa.int64(), "n_pairs": pa.int64(), "n_words": pa.int64(), "question": pa.binary(),
+                 "answer": pa.binary(), "pairs": pa.list_(pa.struct([("pair", pa.int64()), ("times", pa.int32())]))}
+        yield pa.RecordBatch.from_pylist(out, pa.schema(list(kinds.items())))
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, overlap: float = 0.8,
                id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
                question_col: str = "text", answer_col: str | None = None) -> DataFrame:
@@ -102,31 +137,36 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, overla
     that repeat are each reported.
     """
     answer = F.col(answer_col) if answer_col else F.lit(None)
-    items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(question_col).alias("question"), answer.cast("string").alias("answer"))
-    items = items.filter("item is not null and (question is not null or answer is not null)")
-    size = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "question", "answer")))).first()[0]
-    passes = parts_for(size, INDEX_BYTES)
+    items = benchmark.select(F.monotonically_increasing_id().alias("key"), F.col(item_col).cast("long").alias("item"),
+                             F.col(question_col).alias("question"), answer.cast("string").alias("answer"))
+    items = written(items.filter("item is not null").mapInArrow(_read_items, ITEM), "benchmark-items")
+    n_items, mean, longest, n_words = items.agg(F.count("*"), F.avg("n_pairs"), F.max("n_words"), F.sum("n_words")).first()
+    if not n_items:
+        return docs.sparkSession.createDataFrame([], FOUND)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).filter("id is not null and text is not null")
-    found = docs.sparkSession.createDataFrame([], FOUND)
-    for k in range(passes):
-        held = []
-        for item, question, text in items.filter(F.expr(f"pmod(xxhash64(item), {passes}) = {k}")).collect():
-            one, two = (question or "").encode(), (text or "").encode()
-            n = [int(x) for x in T.words([one, two])[1]]
-            if sum(n) > 1:
-                held.append((item, one + b" " + two, n[0] if n[1] else n[0] - n[0] // 4))
-        if held:
-            found = found.union(rows.mapInArrow(_searched(_Index(sorted(held)), least, overlap), FOUND))
-    return found
-
-
-def _searched(index: _Index, least: float, overlap: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, ids = T.utf8(batch["text"]), batch["id"].to_numpy()
+    n_blocks = parts_for(rows.agg(F.sum(F.octet_length("text"))).first()[0], BLOCK_BYTES)
+    # A word takes about six bytes of text.
+    parts = parts_for(6 * n_words, INDEX_BYTES)
+
+    single = items.select("key", F.inline("pairs"))
+    held = single.groupBy("pair").agg(F.count("*").alias("held"))
+    postings = single.join(held, "pair").groupBy("key").agg(F.collect_list(F.struct("pair", "times", "held")).alias("postings"))
+    index = written(items.drop("pairs").join(postings, "key").withColumn("part", F.expr(f"pmod(xxhash64(key), {parts})")), "benchmark-index")
+    index = index.withColumn("block", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")))
+    rows = rows.withColumn("block", F.expr(f"pmod(xxhash64(id, text), {n_blocks})"))
+    rows = rows.withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")))
+    search = _searched(n_items, mean, max(32, longest), least, overlap)
+    return rows.groupBy("block", "part").cogroup(index.groupBy("block", "part")).applyInArrow(search, FOUND)
+
+
+def _searched(n_items: int, mean: float, reach: int, least: float, overlap: float):
+    def run(docs: pa.Table, items: pa.Table) -> pa.Table:
+        out = []
+        if docs.num_rows and items.num_rows:
+            index = _Index(items, n_items, mean, reach)
+            texts, ids = T.utf8(docs["text"]), docs["id"].to_numpy()
             for i, j in T.blocks(texts):
-                out = [(int(ids[i + d]), *rest) for d, *rest in index.search(texts[i:j], least, overlap)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[c] for r in out], pa.int64() if c < 2 else pa.float64()) for c in range(5)],
-                    names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])
+                out += [(int(ids[i + d]), *rest) for d, *rest in index.search(texts[i:j], least, overlap)]
+        return pa.table({name: pa.array([r[c] for r in out], pa.int64() if c < 2 else pa.float64())
+                         for c, name in enumerate(("doc_id", "item_id", "score", "question_overlap", "answer_overlap"))})
     return run

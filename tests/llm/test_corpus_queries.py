@@ -4,6 +4,7 @@ import re
 import pytest
 
 import corpus_pipeline
+from cnvloom.llm import decontaminate as D
 from cnvloom.llm import mixture as M
 from cnvloom.llm import queries as Q
 from cnvloom.llm.decontaminate import find_leaks
@@ -77,6 +78,19 @@ def test_leaks_with_odd_rows(spark):
     assert find_leaks(docs, items.limit(0)).collect() == []
 
 
+def test_scores_do_not_depend_on_how_the_benchmark_is_cut(spark, monkeypatch):
+    texts = ["in which year " + " ".join(f"w{k * n % 23}" for k in range(5 + n)) for n in range(1, 20)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(n, f"before {t[3:]} after") for n, t in enumerate(texts)], "doc_id long, text string")
+
+    def found():
+        return {(r.doc_id, r.item_id): round(r.score, 9) for r in find_leaks(docs, items).collect()}
+
+    whole = found()
+    monkeypatch.setattr(D, "INDEX_BYTES", 200)
+    assert len(whole) >= 10 and found() == whole
+
+
 def test_pipeline_keeps_columns_and_shrinks(spark, data):
     docs = Q.table(spark, data, "documents")
     out = corpus_pipeline.run(spark, data)
