@@ -22,6 +22,8 @@ ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?"
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head script style template noscript title textarea select iframe object svg canvas audio video datalist".split())
 RAW = set("script style textarea title iframe".split())
+#: What may stand in a head; all else ends it.
+IN_HEAD = set("head base basefont bgsound link meta title noscript noframes style script template".split())
 #: Blocks with a margin, and those without.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCK = SPACED | set("html body div article section nav header footer main aside address form fieldset li dt dd tr caption figcaption center details summary".split())
@@ -127,11 +129,15 @@ def page_text(page: str) -> str:
     while True:
         tag = TAG.search(page, at)
         text = page[at:tag.start()] if tag else page[at:]
+        if stack[-1].tag == "head" and unescape(text).strip(" \t\n\r\f"):
+            _close(stack)
         if text and not stack[-1].hidden:
             stack[-1].parts.append(unescape(text).replace("\r", " "))
         if not tag:
             break
         at, name = tag.end(), (tag[2] or "").lower()
+        if stack[-1].tag == "head" and name and not tag[1] and name not in IN_HEAD:
+            _close(stack)
         if tag[1]:
             depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == name), 0)
             while depth and len(stack) > depth:

@@ -100,6 +100,12 @@ end"""
     assert H.page_text("<i>" * 50_000 + "deep" + "<td>x</table>" * 10).startswith("deep")
 
 
+def test_head_ends_where_its_tags_are_left_out():
+    head = "<html><head>\n<title>t</title><meta charset=utf-8><script>x</script>\n"
+    for rest in ("<p>text", "text", "<br>text", "</head><p>text", "<body>text"):
+        assert H.page_text(head + rest).strip() == "text"
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [(1, "p/LICENSE", "Released under the MIT License."), (2, "p/a/b/x.txt", "text"), (3, "p/a/COPYING", "intro\nLicensed under CC BY-NC 4.0.\n"),
             (4, "p/y", None), (5, "q/z", "no licence at all"), (6, "p/a/own", "Words first. Licensed under the Apache License, Version 2.0. more"),
