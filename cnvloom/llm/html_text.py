@@ -22,6 +22,8 @@ ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?"
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head script style template noscript title textarea select iframe object svg canvas audio video datalist".split())
 RAW = set("script style textarea title iframe".split())
+#: End tags that reach from a cell to its table.
+TABLE_PARTS = set("table caption thead tbody tfoot tr td th".split())
 #: What may stand in a head; all else ends it.
 IN_HEAD = set("head base basefont bgsound link meta title noscript noframes style script template".split())
 #: Blocks with a margin, and those without.
@@ -109,6 +111,9 @@ def _close(stack: list[_Element]) -> None:
                 table.rows.append(own.rows)
             table.parts.append(own.parts)
             return
+        if own.rows:
+            above.parts.append((_flow([own.parts, (_table([own.rows]), 0)]), 0))
+            return
     if own.tag == "table":
         # Cells outside any row stand in rows of their own.
         rows = [row if isinstance(row, list) else [row] for row in own.rows]
@@ -123,6 +128,17 @@ def _close(stack: list[_Element]) -> None:
         above.parts.append(own.parts)
 
 
+def _opened(stack: list[_Element], name: str) -> int:
+    """Depth of the element that an end tag closes, or 0; it reaches out of neither its cell nor its table."""
+    for k in range(len(stack) - 1, 0, -1):
+        tag = stack[k].tag
+        if tag == name:
+            return k
+        if tag == "table" or tag in ("td", "th", "caption") and name not in TABLE_PARTS and any(e.tag == "table" for e in stack[:k]):
+            return 0
+    return 0
+
+
 def page_text(page: str) -> str:
     """All visible text of a page."""
     stack, at = [_Element("", False)], 0
@@ -139,7 +155,7 @@ def page_text(page: str) -> str:
         if stack[-1].tag == "head" and name and not tag[1] and name not in IN_HEAD:
             _close(stack)
         if tag[1]:
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == name), 0)
+            depth = _opened(stack, name)
             while depth and len(stack) > depth:
                 _close(stack)
         elif name == "br":

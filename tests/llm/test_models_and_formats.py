@@ -106,6 +106,12 @@ def test_head_ends_where_its_tags_are_left_out():
         assert H.page_text(head + rest).strip() == "text"
 
 
+def test_cells_of_broken_tables_stay():
+    assert H.page_text("<div><tr><td>a<td>b</tr>c</div>") == "a  b\nc"
+    table = "<div><table><tr><td>a</div></td><td>b</td></tr><tr><td>c</td><td>d</td></tr></table>e</div>f"
+    assert H.page_text(table) == "a  b\nc  d\n\ne\nf"
+
+
 def test_licences_are_inherited_from_the_nearest_directory(spark):
     rows = [(1, "p/LICENSE", "Released under the MIT License."), (2, "p/a/b/x.txt", "text"), (3, "p/a/COPYING", "intro\nLicensed under CC BY-NC 4.0.\n"),
             (4, "p/y", None), (5, "q/z", "no licence at all"), (6, "p/a/own", "Words first. Licensed under the Apache License, Version 2.0. more"),
