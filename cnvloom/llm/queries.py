@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cnvloom.llm.decontaminate import find_leaks
 from cnvloom.llm.html_text import extract_pages
+from cnvloom.llm.line_dedup import drop_repeated_lines
 from cnvloom.llm.mixture import mix_sources
 from cnvloom.llm.near_duplicates import link_near_duplicates
 from cnvloom.llm.neighbours import nearest
@@ -84,3 +85,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", "lang", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"),
                          above_threshold(F.col("score"), F.col("lang"), thresholds).alias("above_threshold"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of each document that go because at least five documents hold them."""
+    cut = drop_repeated_lines(table(spark, data_dir, "documents"))
+    return cut.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
