@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from cnvloom.llm.near_duplicates import link_near_duplicates
 from cnvloom.llm.neighbours import nearest
 from cnvloom.llm.quality import quality_score, train_quality
 from cnvloom.llm.suffix_dedup import remove_repeated_passages
+from cnvloom.llm.token_alignment import align_tokens
 from cnvloom.llm.toxicity import above_threshold, toxicity_score, train_toxicity
 from cnvloom.llm.web_archive import archived
 
@@ -91,3 +94,14 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of each document that go because at least five documents hold them."""
     cut = drop_repeated_lines(table(spark, data_dir, "documents"))
     return cut.select("row.doc_id", "n_lines", "n_dropped", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Agreement of a byte-level and a sentence-piece vocabulary on each document.
+
+    ``tokenizers`` is the folder of their files, by default that of ``TOKENIZER_DIR``.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    out = align_tokens(docs, f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    return out.select("row.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
