@@ -2,6 +2,8 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 from cnvloom.llm import suffix_dedup as S
 
@@ -36,22 +38,38 @@ def made_up_rows():
     return list(enumerate(texts, -3))
 
 
-def test_equals_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("block, part, hot", [(S.BLOCK_BYTES, S.PART_BYTES, S.HOT_SEGMENTS), (3000, 700, S.HOT_SEGMENTS), (3000, 700, 2), (9000, 2000, 0)])
+def test_equals_brute_force(spark, monkeypatch, block, part, hot):
+    monkeypatch.setattr(S, "BLOCK_BYTES", block)
+    monkeypatch.setattr(S, "PART_BYTES", part)
+    monkeypatch.setattr(S, "HOT_SEGMENTS", hot)
     rows = made_up_rows()
     df = spark.createDataFrame([(i, t, i, "x") for i, t in rows], "doc_id long, text string, n_bytes long, block string")
-    for block, part in ((S.BLOCK_BYTES, S.PART_BYTES), (3000, 700)):
-        monkeypatch.setattr(S, "BLOCK_BYTES", block)
-        monkeypatch.setattr(S, "PART_BYTES", part)
-        out = S.remove_repeated_passages(df).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
-        assert {r[0]: tuple(r[1:]) for r in out.collect()} == brute_force(rows, 50)
-
-
-def test_buckets_follow_suffix_order():
-    data = np.frombuffer("".join(random.Random(1).choice("ab") for _ in range(3000)).encode(), np.uint8)
-    bucket = S.suffix_buckets(data, 12)
-    strings = [data[i:i + 12].tobytes() for i in range(len(bucket))]
-    rank = {s: i for i, s in enumerate(sorted(set(strings)))}
-    assert [rank[s] for s in strings] == bucket.tolist()
+    out = S.remove_repeated_passages(df).select("row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert {r[0]: tuple(r[1:]) for r in out.collect()} == brute_force(rows, 50)
+
+
+def test_frequent_anchors_are_spread_over_tasks():
+    """A line that every third document holds, each time between other words."""
+    rng = random.Random(3)
+    line = "this line stands in every third document of the table, whatever else it says"
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(60))
+    texts = [word() + (line if k % 3 == 0 else word()) + word() for k in range(900)]
+    docs = pa.table({"id": range(900), "print": range(900), "text": texts, "block": [0] * 900})
+    anchors = S._send_anchors(50, 31)(docs)
+    sent = [S._send_strings(50, 31)(docs, S._mark_repeated(hot)(anchors)) for hot in (5, 10 ** 6)]
+    share = [max(map(len, t["strings"].to_pylist())) / sum(map(len, t["strings"].to_pylist())) for t in sent]
+    assert share[0] < 0.1 < share[1]
+
+
+def test_windows_are_numbered_by_their_bytes():
+    for letters, length in (("ab", 12), ("a", 30), ("a\0", 50), ("abcdefgh", 9)):
+        data = np.frombuffer("".join(random.Random(1).choice(letters) for _ in range(3000)).encode(), np.uint8)
+        windows = np.flatnonzero(np.arange(len(data) - length + 1) % 7 < 5)
+        number = S.equal_windows(data, windows, length)
+        strings = [data[i:i + length].tobytes() for i in windows]
+        rank = {s: i for i, s in enumerate(sorted(set(strings)))}
+        assert [rank[s] for s in strings] == number.tolist()
 
 
 def test_empty_null_and_repeated_ids(spark):
