@@ -84,16 +84,9 @@ def drop_problematic(candidates: DataFrame, islands: DataFrame,
     items = (candidates.select("build", "Transcript_ID", "Chr", "Start", "Stop").distinct()
              .withColumn("_chr", F.concat(F.lit("chr"), F.col("Chr"))))
     isl = islands.select("build", F.col("Chr").alias("_chr"), "region_start", "region_end")
-    pairs = I.overlap_pairs(items.select("build", "Transcript_ID", "_chr", "Start", "Stop"), isl,
-                            ["build", "_chr"], ("Start", "Stop"), ("region_start", "region_end"))
-    shared = I.half_open_share(F.col("Start"), F.col("Stop"), F.col("region_start"),
-                               F.col("region_end"))
-    sums = (pairs.withColumn("_s", F.greatest(shared, F.lit(0)))
-            .groupBy("build", "Transcript_ID").agg(F.sum("_s").alias("_shared")))
-    cov = (items.join(sums, on=["build", "Transcript_ID"], how="left")
-           .select("build", "Transcript_ID",
-                   (F.coalesce("_shared", F.lit(0)) / (F.col("Stop") - F.col("Start") + 1))
-                   .alias("_cov")))
+    length = F.col("Stop") - F.col("Start") + 1
+    cov = I.with_covered_length(items, isl, ["build", "_chr"], "_shared", end="Stop").select(
+        "build", "Transcript_ID", (F.col("_shared") / length).alias("_cov"))
     return (candidates.join(cov, on=["build", "Transcript_ID"], how="left")
             .filter(F.col("_cov") < max_fraction).drop("_cov"))
 

@@ -6,6 +6,9 @@ interval is exploded to the fixed-size bins it touches, the two sides are joined
 on ``(keys, bin)``, the exact predicate is applied, and each pair is kept only in
 the bin holding the start of the shared stretch, so no ``distinct`` is needed.
 
+Coverage needs no pairs. A running sum of covered bases is kept per bin, and the bases an
+interval has covered are the difference between its two ends.
+
 Merging is a distributed prefix scan. A running ``max(End)`` per chromosome would
 put a whole chromosome in one task; instead rows are split into coordinate
 buckets, each bucket is scanned on its own, and the carry from earlier buckets
@@ -141,23 +144,66 @@ def region_overlap_pairs(items: DataFrame, islands: DataFrame, item_keys: list[s
             .select(*item_keys, "region_start", "region_end", "shared"))
 
 
+def coverage_track(islands: DataFrame, keys: list[str], bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Running sum of covered length along the coordinates of ``keys``.
+
+    ``islands`` are disjoint half-open ``region_start, region_end``. One row for each bin
+    from the first to the last covered one and one beyond: ``before``, the length covered
+    ahead of the bin, and ``pieces``, the islands inside it. The table is bounded by the
+    genome's length and the number of islands, not by what is looked up in it.
+    """
+    size = F.lit(bin_size)
+    spread = islands.filter(F.col("region_end") > F.col("region_start")).withColumn(
+        "_bin", _bins(F.col("region_start"), F.col("region_end") - 1, bin_size))
+    piece = F.struct(F.greatest(F.col("region_start"), F.col("_bin") * size).alias("s"),
+                     F.least(F.col("region_end"), (F.col("_bin") + 1) * size).alias("e"))
+    filled = (spread.select(*keys, "_bin", piece.alias("p")).groupBy(*keys, "_bin")
+              .agg(F.collect_list("p").alias("pieces"), F.sum(F.col("p.e") - F.col("p.s")).alias("_sum")))
+    bins = filled.groupBy(*keys).agg(F.min("_bin").alias("first"), F.max("_bin").alias("last"))
+    bins = bins.select(*keys, F.explode(F.sequence(F.col("first"), F.col("last") + 1)).alias("_bin"))
+    ahead = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    return bins.join(filled, [*keys, "_bin"], "left").select(
+        *keys, "_bin", F.coalesce(F.sum("_sum").over(ahead), F.lit(0)).alias("before"), "pieces")
+
+
+def with_covered_length(items: DataFrame, islands: DataFrame, keys: list[str], out_col: str,
+                        start: str = "Start", end: str = "End", convention: str = "legacy",
+                        bin_size: int = DEFAULT_BIN) -> DataFrame:
+    """Length of each item that disjoint ``islands`` cover, from two lookups in their running sum.
+
+    The covered length up to the item's end less that up to its start: the cost is the
+    same however long the item is and however many islands it spans. Items that touch no
+    island have 0.
+    """
+    closed = int(convention == "closed")
+    track = coverage_track(islands.select(*keys, "region_start", (F.col("region_end") + closed).alias("region_end")), keys, bin_size)
+    bounds = track.groupBy(*keys).agg(F.min("_bin").alias("_first"), F.max("_bin").alias("_last"))
+    points = {"_from": F.col(start) - int(convention == "closed_vs_bed"), "_to": F.col(end) + closed}
+    found = items.join(bounds, keys, "left")
+    for name, at in points.items():
+        nearest = F.least(F.greatest(F.floor(at / F.lit(bin_size)).cast("bigint"), F.col("_first")), F.col("_last"))
+        inside = F.aggregate(F.coalesce("pieces", F.array().cast("array<struct<s:bigint,e:bigint>>")), F.lit(0).cast("bigint"),
+                             lambda total, p: total + F.greatest(F.lit(0), F.least(p["e"], at) - p["s"]))
+        found = (found.withColumn("_bin", nearest).join(track, [*keys, "_bin"], "left")
+                 .withColumn(name, F.col("before") + inside).drop("_bin", "before", "pieces"))
+    covered = F.greatest(F.lit(0), F.coalesce(F.col("_to") - F.col("_from"), F.lit(0)))
+    return found.select(*items.columns, covered.cast("bigint").alias(out_col))
+
+
 def coverage_fraction(items: DataFrame, islands: DataFrame, item_keys: list[str],
                       out_col: str, chr_col: str = "Chr", start: str = "Start",
                       end: str = "End", convention: str = "legacy",
                       bin_size: int = DEFAULT_BIN) -> DataFrame:
     """Share of each item covered by disjoint ``islands``, 0 when nothing overlaps.
 
-    Shared bases are summed as integers and divided once by ``End - Start + 1``.
-    ``items`` must be unique on ``item_keys``; every item row is kept.
+    Covered bases are counted as integers and divided once by ``End - Start + 1``.
+    ``islands`` has ``Chr, region_start, region_end``; every item row is kept.
     """
-    pairs = region_overlap_pairs(items, islands, item_keys, chr_col, start, end,
-                                 convention, bin_size)
-    sums = pairs.groupBy(*item_keys).agg(F.sum("shared").alias("_shared"))
+    isl = islands.select(F.col("Chr").alias(chr_col), "region_start", "region_end")
+    found = with_covered_length(items, isl, [chr_col], "_shared", start, end, convention, bin_size)
     length = F.col(end) - F.col(start) + F.lit(1)
-    return (items.join(sums, on=item_keys, how="left")
-            .withColumn(out_col, F.coalesce(F.col("_shared"), F.lit(0)).cast("double")
-                        / length.cast("double"))
-            .drop("_shared"))
+    rest = [c for c in items.columns if c not in item_keys]
+    return found.select(*item_keys, *rest, (F.col("_shared").cast("double") / length.cast("double")).alias(out_col))
 
 
 def multi_coverage(items: DataFrame, islands: DataFrame, item_keys: list[str],
@@ -167,18 +213,15 @@ def multi_coverage(items: DataFrame, islands: DataFrame, item_keys: list[str],
     """Coverage of each item by several named region sets, one ``<name>_Overlap`` column each.
 
     ``islands`` holds every set's disjoint islands as ``set, Chr, region_start,
-    region_end``. All sets go through one binned join and one aggregate pivoted
-    over the fixed ``set_names`` (no pass to discover them); a set with no
-    overlapping island gives 0.
+    region_end``. All sets are looked up together, one row for each item and set, and
+    turned into columns over the fixed ``set_names``; a set with no overlapping island
+    gives 0.
     """
-    share = SHARES[convention]
     isl = islands.select("set", F.col("Chr").alias(chr_col), "region_start", "region_end")
-    it = items.select(*dict.fromkeys(item_keys + [chr_col, start, end]))
-    pairs = overlap_pairs(it, isl, [chr_col], (start, end), ("region_start", "region_end"),
-                          pad=1, bin_size=bin_size)
-    shared = share(F.col(start), F.col(end), F.col("region_start"), F.col("region_end"))
-    sums = (pairs.withColumn("_s", shared).filter(F.col("_s") > 0)
-            .groupBy(*item_keys).pivot("set", set_names).agg(F.sum("_s")))
+    each = items.select(*dict.fromkeys([*item_keys, chr_col, start, end]),
+                        F.explode(F.array(*[F.lit(n) for n in set_names])).alias("set"))
+    found = with_covered_length(each, isl, ["set", chr_col], "_s", start, end, convention, bin_size)
+    sums = found.filter("_s > 0").groupBy(*item_keys).pivot("set", set_names).agg(F.sum("_s"))
     length = (F.col(end) - F.col(start) + F.lit(1)).cast("double")
     return items.join(sums, on=item_keys, how="left").select(
         *items.columns, *[(F.coalesce(F.col(n), F.lit(0)).cast("double") / length).alias(f"{n}_Overlap")

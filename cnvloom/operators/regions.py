@@ -113,12 +113,9 @@ def named_coverage(variants: DataFrame, regions: DataFrame) -> DataFrame:
     """
     islands = I.merge_intervals(regions, ["region_set", "Chr"]).select(
         "region_set", "Chr", F.col("Start").alias("region_start"), F.col("End").alias("region_end"))
-    pairs = I.overlap_pairs(variants, islands, ["Chr"], ("Start", "End"), ("region_start", "region_end"), pad=1)
-    shared = F.greatest(F.lit(0), I.half_open_share(F.col("Start"), F.col("End"), F.col("region_start"), F.col("region_end")))
-    sums = pairs.groupBy("CNV_ID", "region_set").agg(F.sum(shared).alias("shared"))
     # One row holds the names of all sets.
     names = regions.agg(F.collect_set("region_set").alias("names"), F.lit(1).alias("one"))
     every = variants.withColumn("one", F.lit(1)).join(F.broadcast(names), "one").withColumn("region_set", F.explode("names"))
     length = (F.col("End") - F.col("Start") + 1).cast("double")
-    return every.join(sums, ["CNV_ID", "region_set"], "left").select(
-        "CNV_ID", "region_set", (F.coalesce("shared", F.lit(0)) / length).alias("Overlap"))
+    return I.with_covered_length(every, islands, ["region_set", "Chr"], "shared").select(
+        "CNV_ID", "region_set", (F.col("shared") / length).alias("Overlap"))

@@ -108,47 +108,47 @@ def transcript_hits(variants: DataFrame, transcripts: DataFrame, flank: int = FL
     return out.withColumn("overlap_bp", F.coalesce("overlap_bp", F.lit(0)).cast("bigint"))
 
 
-def transcript_parts(features: DataFrame, build: str = "GRCh38") -> DataFrame:
-    """Numbered exons and introns plus CDS and UTR rows of each transcript.
-
-    Exons are numbered 1..n by start, ascending on '+' and descending on '-';
-    intron i lies strictly between exon i and exon i+1. Output:
-    ``Transcript_ID, part, number, n, pStart, pEnd`` (number and n only for
-    exons and introns). Windows are per transcript, so each is bounded by the
-    transcript's exon count.
+def _spans(feature: str):
+    """Start and end of a transcript's rows of one feature, in order."""
+    return F.array_sort(F.collect_list(F.when(F.col("feature") == feature, F.struct("start", "end"))))
+
+
+def _reach(ends):
+    """The greatest end up to each place of an array."""
+    return F.aggregate(ends, F.array().cast("array<bigint>"), lambda seen, end: F.concat(
+        seen, F.array(F.greatest(end, F.get(seen, F.size(seen) - 1)))))
+
+
+def transcript_layout(features: DataFrame, build: str = "GRCh38") -> DataFrame:
+    """One row per transcript with its exons, introns, CDS and UTR rows as sorted arrays.
+
+    Each kind of part has an array of starts and one of the greatest end so far, so the
+    parts that a stretch touches are found by two binary searches (``steps`` holds their
+    step widths). Introns are the gaps between neighbouring exons; ``intron_at`` is their
+    place among the gaps, as exons that touch have none between them.
     """
-    f = features.filter(F.col("build") == build)
-    exons = f.filter(F.col("feature") == "exon").select(
-        F.col("transcript_id").alias("Transcript_ID"), "strand",
-        F.col("start").alias("pStart"), F.col("end").alias("pEnd"))
-    order = Window.partitionBy("Transcript_ID").orderBy(
-        F.when(F.col("strand") == "-", -F.col("pStart")).otherwise(F.col("pStart")),
-        F.when(F.col("strand") == "-", -F.col("pEnd")).otherwise(F.col("pEnd")))
-    whole = Window.partitionBy("Transcript_ID")
-    numbered = (exons.withColumn("number", F.row_number().over(order).cast("bigint"))
-                .withColumn("n", F.count(F.lit(1)).over(whole).cast("bigint"))
-                .withColumn("_next_start", F.lead("pStart").over(order))
-                .withColumn("_next_end", F.lead("pEnd").over(order)))
-    exon_rows = numbered.select("Transcript_ID", F.lit("exon").alias("part"), "number", "n",
-                                "pStart", "pEnd")
-    plus = F.col("strand") != "-"
-    intron_rows = (numbered.filter(F.col("_next_start").isNotNull()).select(
-        "Transcript_ID", F.lit("intron").alias("part"), "number",
-        (F.col("n") - 1).alias("n"),
-        F.when(plus, F.col("pEnd") + 1).otherwise(F.col("_next_end") + 1).alias("pStart"),
-        F.when(plus, F.col("_next_start") - 1).otherwise(F.col("pStart") - 1).alias("pEnd"))
-        .filter(F.col("pStart") <= F.col("pEnd")))
-    other = f.filter(F.col("feature").isin("CDS", "five_prime_utr", "three_prime_utr")).select(
-        F.col("transcript_id").alias("Transcript_ID"), F.col("feature").alias("part"),
-        F.lit(None).cast("bigint").alias("number"), F.lit(None).cast("bigint").alias("n"),
-        F.col("start").alias("pStart"), F.col("end").alias("pEnd"))
-    return exon_rows.unionByName(intron_rows).unionByName(other)
-
-
-def exon_counts_by_transcript(features: DataFrame, build: str = "GRCh38") -> DataFrame:
-    return (features.filter((F.col("build") == build) & (F.col("feature") == "exon"))
-            .groupBy(F.col("transcript_id").alias("Transcript_ID"))
-            .agg(F.count(F.lit(1)).cast("bigint").alias("n_exons")))
+    f = features.filter((F.col("build") == build)
+                        & F.col("feature").isin("exon", "CDS", "five_prime_utr", "three_prime_utr"))
+    t = f.groupBy(F.col("transcript_id").alias("Transcript_ID")).agg(
+        F.coalesce(F.bool_or(F.when(F.col("feature") == "exon", F.col("strand") == "-")), F.lit(False)).alias("reverse"),
+        *[_spans(k).alias(k) for k in ("exon", "CDS", "five_prime_utr", "three_prime_utr")])
+    gaps = F.transform("exon", lambda e, i: F.struct(
+        (e["end"] + 1).alias("start"), (F.get(F.col("exon"), i + 1)["start"] - 1).alias("end"), (i + 1).alias("at")))
+    t = t.withColumn("intron", F.filter(gaps, lambda g: g["start"] <= g["end"]))
+    kinds = ["exon", "intron", "CDS", "five_prime_utr", "three_prime_utr"]
+    longest = F.greatest(F.lit(1), *[F.size(k) for k in kinds])
+    steps = F.transform(F.sequence(F.floor(F.log2(longest)).cast("int"), F.lit(0), F.lit(-1)),
+                        lambda k: F.pow(F.lit(2), k).cast("int"))
+    return t.select("Transcript_ID", "reverse", F.size("exon").cast("bigint").alias("n_exons"), steps.alias("steps"),
+                    F.col("exon.end").alias("exon_end"), F.col("intron.at").alias("intron_at"),
+                    *[F.col(f"{k}.start").alias(f"{k}_start") for k in kinds],
+                    *[_reach(F.col(f"{k}.end")).alias(f"{k}_reach") for k in kinds])
+
+
+def _upto(values: str, limit):
+    """How many values of a sorted array are at most ``limit``, by binary search."""
+    return F.aggregate("steps", F.lit(0), lambda at, step: F.when(
+        F.get(F.col(values), at + step - 1) <= limit, at + step).otherwise(at))
 
 
 def _range_text(lo, hi, n):
@@ -157,68 +157,78 @@ def _range_text(lo, hi, n):
         F.concat(lo.cast("string"), F.lit("-"), hi.cast("string"), F.lit("/"), n.cast("string")))
 
 
-def part_flags(hits: DataFrame, parts: DataFrame) -> DataFrame:
-    """Per overlapping (CNV_ID, Transcript_ID): covered exon and intron ranges and feature flags.
+def _touched(kind: str):
+    """First and last place of the parts of a kind that share a base with the variant.
+
+    ``last`` counts parts that start before the variant's end; where parts overlap each
+    other, those that end before the variant are stepped over one by one.
+    """
+    last = _upto(f"{kind}_start", F.col("End"))
+    first = _upto(f"{kind}_reach", F.col("Start") - 1) + 1
+    return F.when(first <= last, first), F.when(first <= last, last)
+
+
+def transcript_effects(hits: DataFrame, layout: DataFrame) -> DataFrame:
+    """What each variant does to each transcript in reach: ``EXON, INTRON, n_exons, Consequence``.
 
-    One equi-join on the transcript, fanned out by the transcript's own part
-    count, then one aggregate.
+    Overlapping hits meet one layout row per transcript and look up the parts they touch;
+    no hit is multiplied by parts, and a variant over the whole transcript searches
+    nothing. Other hits need no layout. ``EXON`` and ``INTRON`` are ``a-b/n`` or ``a/n`` in
+    transcription order, ``Consequence`` is a sorted list of positional terms.
     """
-    h = hits.filter(F.col("overlap_bp") > 0).select("CNV_ID", "Start", "End", "Transcript_ID")
-    j = h.join(parts, on="Transcript_ID", how="inner").filter(
-        (F.col("pStart") <= F.col("End")) & (F.col("pEnd") >= F.col("Start")))
-    is_exon = F.col("part") == "exon"
-    is_intron = F.col("part") == "intron"
-    return j.groupBy("CNV_ID", "Transcript_ID").agg(
-        F.min(F.when(is_exon, F.col("number"))).alias("exon_lo"),
-        F.max(F.when(is_exon, F.col("number"))).alias("exon_hi"),
-        F.min(F.when(is_intron, F.col("number"))).alias("intron_lo"),
-        F.max(F.when(is_intron, F.col("number"))).alias("intron_hi"),
-        F.max(F.when(is_intron, F.col("n"))).alias("n_introns"),
-        F.max((F.col("part") == "CDS").cast("int")).alias("has_cds"),
-        F.max((F.col("part") == "five_prime_utr").cast("int")).alias("has_utr5"),
-        F.max((F.col("part") == "three_prime_utr").cast("int")).alias("has_utr3"),
-        F.max(is_exon.cast("int")).alias("has_exon"))
-
-
-def exon_intron_ranges(hits: DataFrame, parts: DataFrame, n_exons: DataFrame) -> DataFrame:
-    """EXON and INTRON as ``a-b/n`` or ``a/n`` for each overlapping (variant, transcript)."""
-    h = hits.filter(F.col("overlap_bp") > 0).select("CNV_ID", "Transcript_ID").distinct()
-    flags = part_flags(hits, parts)
-    j = h.join(flags, on=["CNV_ID", "Transcript_ID"], how="left").join(
-        n_exons, on="Transcript_ID", how="left")
-    n = F.coalesce(F.col("n_exons"), F.lit(0)).cast("bigint")
-    return j.select("CNV_ID", "Transcript_ID",
-                    _range_text(F.col("exon_lo"), F.col("exon_hi"), n).alias("EXON"),
-                    F.when(n > 1, _range_text(F.col("intron_lo"), F.col("intron_hi"), n - 1))
-                    .alias("INTRON"),
-                    n.alias("n_exons"))
-
-
-def consequence_terms(hits: DataFrame, parts: DataFrame) -> DataFrame:
-    """Sorted distinct positional consequence terms of each (variant, transcript) row."""
-    flags = part_flags(hits, parts)
-    j = hits.join(flags, on=["CNV_ID", "Transcript_ID"], how="left")
+    h = hits.select("CNV_ID", "Transcript_ID", "Type", "Start", "End", "tStart", "tEnd", "Strand", "BIOTYPE", "overlap_bp")
     is_del = F.col("Type") == "DEL"
-    upstream = F.when(F.col("Strand") == "-", F.col("Start") > F.col("tEnd")).otherwise(
-        F.col("End") < F.col("tStart"))
-    whole = (F.col("Start") <= F.col("tStart")) & (F.col("End") >= F.col("tEnd"))
-    partial_terms = F.array_compact(F.array(
+    over = h.filter(F.col("overlap_bp") > 0).join(layout, "Transcript_ID", "left")
+    over = over.withColumn("whole", (F.col("Start") <= F.col("tStart")) & (F.col("End") >= F.col("tEnd")))
+    places = {}
+    for kind in ("exon", "intron"):
+        first, last = _touched(kind)
+        size = F.size(f"{kind}_start")
+        inside = F.col("whole") & (F.get(f"{kind}_start", F.lit(0)) >= F.col("Start")) & (F.get(f"{kind}_reach", size - 1) <= F.col("End"))
+        places |= {f"{kind}_first": F.when(inside, F.lit(1)).otherwise(first), f"{kind}_last": F.when(inside, size).otherwise(last)}
+    over = over.withColumns(places)
+    # Of exons that overlap each other, the last one to start may end before the variant.
+    back = F.aggregate(F.sequence(F.lit(1), F.col("exon_last")), F.lit(0), lambda last, i: F.when(
+        F.get("exon_end", i - 1) >= F.col("Start"), i).otherwise(last))
+    over = over.withColumn("exon_last", F.when(F.get("exon_end", F.col("exon_last") - 1) >= F.col("Start"), F.col("exon_last"))
+                           .when(F.col("exon_last").isNotNull(), back))
+    n = F.coalesce("n_exons", F.lit(0)).cast("bigint")
+    turned = lambda at, size: F.when(F.col("reverse"), size + 1 - at).otherwise(at).cast("bigint")
+    exons = [turned(F.col(f"exon_{k}"), n) for k in ("first", "last")]
+    introns = [turned(F.get("intron_at", F.col(f"intron_{k}") - 1), n - 1) for k in ("first", "last")]
+
+    def touches(kind: str):
+        return F.get(f"{kind}_reach", _upto(f"{kind}_start", F.col("End")) - 1) >= F.col("Start")
+
+    partial = F.array_compact(F.array(
         F.when(is_del, F.lit("feature_truncation")).otherwise(F.lit("feature_elongation")),
-        F.when(F.col("has_cds") == 1, F.lit("coding_sequence_variant")),
-        F.when(F.col("has_utr5") == 1, F.lit("5_prime_UTR_variant")),
-        F.when(F.col("has_utr3") == 1, F.lit("3_prime_UTR_variant")),
-        F.when((F.col("has_exon") == 1) & (F.coalesce(F.col("BIOTYPE"), F.lit("")) != "protein_coding"),
+        F.when(touches("CDS"), F.lit("coding_sequence_variant")),
+        F.when(touches("five_prime_utr"), F.lit("5_prime_UTR_variant")),
+        F.when(touches("three_prime_utr"), F.lit("3_prime_UTR_variant")),
+        F.when(F.col("exon_first").isNotNull() & (F.coalesce("BIOTYPE", F.lit("")) != "protein_coding"),
                F.lit("non_coding_transcript_exon_variant")),
-        F.when(F.col("intron_lo").isNotNull(), F.lit("intron_variant"))))
-    terms = (F.when(F.col("Transcript_ID").isNull(), F.array(F.lit("intergenic_variant")))
-             .when(F.col("overlap_bp") == 0,
-                   F.array(F.when(upstream, F.lit("upstream_gene_variant"))
-                           .otherwise(F.lit("downstream_gene_variant"))))
-             .when(whole, F.array(F.when(is_del, F.lit("transcript_ablation"))
-                                  .otherwise(F.lit("transcript_amplification"))))
-             .otherwise(partial_terms))
-    return j.select("CNV_ID", "Transcript_ID", F.array_sort(F.array_distinct(terms))
-                    .alias("Consequence"))
+        F.when(F.col("intron_first").isNotNull(), F.lit("intron_variant"))))
+    whole = F.array(F.when(is_del, F.lit("transcript_ablation")).otherwise(F.lit("transcript_amplification")))
+    told = over.select("CNV_ID", "Transcript_ID", "overlap_bp",
+                       _range_text(F.least(*exons), F.greatest(*exons), n).alias("EXON"),
+                       F.when(n > 1, _range_text(F.least(*introns), F.greatest(*introns), n - 1)).alias("INTRON"),
+                       n.alias("n_exons"),
+                       F.when(F.col("whole"), whole).otherwise(F.array_sort(F.array_distinct(partial))).alias("Consequence"))
+    upstream = F.when(F.col("Strand") == "-", F.col("Start") > F.col("tEnd")).otherwise(F.col("End") < F.col("tStart"))
+    term = (F.when(F.col("Transcript_ID").isNull(), F.lit("intergenic_variant"))
+            .when(upstream, F.lit("upstream_gene_variant")).otherwise(F.lit("downstream_gene_variant")))
+    beside = h.filter(F.col("overlap_bp") == 0).select("CNV_ID", "Transcript_ID", "overlap_bp", F.array(term).alias("Consequence"))
+    return told.unionByName(beside, allowMissingColumns=True)
+
+
+def exon_intron_ranges(effects: DataFrame) -> DataFrame:
+    """``EXON, INTRON, n_exons`` of each overlapping variant and transcript."""
+    return effects.filter(F.col("overlap_bp") > 0).select("CNV_ID", "Transcript_ID", "EXON", "INTRON", "n_exons").distinct()
+
+
+def consequence_terms(effects: DataFrame) -> DataFrame:
+    """Positional consequence terms of each variant on each transcript in reach."""
+    return effects.select("CNV_ID", "Transcript_ID", "Consequence")
 
 
 def native_exonic_gene_hits(hits: DataFrame, ranges: DataFrame) -> DataFrame:

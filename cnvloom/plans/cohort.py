@@ -106,17 +106,17 @@ class Cohort:
         return materialize(TX.transcript_hits(self.variants, self.transcripts))
 
     @cached_property
-    def parts(self) -> DataFrame:
-        return TX.transcript_parts(self.features, self.build)
+    def effects(self) -> DataFrame:
+        """Exon ranges and consequence terms of every hit, found in one pass."""
+        return materialize(TX.transcript_effects(self.hits, TX.transcript_layout(self.features, self.build)))
 
     @cached_property
     def exon_ranges(self) -> DataFrame:
-        return materialize(TX.exon_intron_ranges(
-            self.hits, self.parts, TX.exon_counts_by_transcript(self.features, self.build)))
+        return TX.exon_intron_ranges(self.effects)
 
     @cached_property
     def consequences(self) -> DataFrame:
-        return TX.consequence_terms(self.hits, self.parts)
+        return TX.consequence_terms(self.effects)
 
     # population sites
     @cached_property

@@ -214,13 +214,75 @@ def test_exon_intron_numbering_on_both_strands(spark):
     ex = [(s, s + 99) for s in (1000, 2000, 3000, 4000)]
     rows = [("GRCh38", "1", "exon", s, e, st, tid) for tid, st in (("P", "+"), ("M", "-")) for s, e in ex]
     feats = spark.createDataFrame(rows, FEATURES)
-    hits = spark.createDataFrame([("v", "P", 2050, 3050, 1), ("v", "M", 2050, 3050, 1)],
-                                 "CNV_ID string, Transcript_ID string, Start bigint, End bigint, overlap_bp bigint")
-    ranges = TX.exon_intron_ranges(hits, TX.transcript_parts(feats), TX.exon_counts_by_transcript(feats))
+    hits = spark.createDataFrame([("v", t, 2050, 3050, 1, "DEL", 1000, 4099, st, "protein_coding") for t, st in (("P", "+"), ("M", "-"))], HITS)
+    ranges = TX.exon_intron_ranges(TX.transcript_effects(hits, TX.transcript_layout(feats)))
     got = {r["Transcript_ID"]: (r["EXON"], r["INTRON"], r["n_exons"]) for r in ranges.collect()}
     assert got == {"P": ("2-3/4", "2/3", 4), "M": ("2-3/4", "2/3", 4)}
 
 
+HITS = ("CNV_ID string, Transcript_ID string, Start bigint, End bigint, overlap_bp bigint, Type string, "
+        "tStart bigint, tEnd bigint, Strand string, BIOTYPE string")
+
+
+def plain_effects(parts, strand, start, end, whole):
+    """Exon and intron ranges and terms of a deletion, from every part of the transcript."""
+    exons = sorted(((s, e) for k, s, e in parts if k == "exon"), reverse=strand == "-")
+    gaps = [(min(a[1], b[1]) + 1, max(a[0], b[0]) - 1) if strand == "+" else (b[1] + 1, a[0] - 1) for a, b in zip(exons, exons[1:])]
+    touched = lambda spans: [i for i, (s, e) in enumerate(spans, 1) if s <= e and s <= end and e >= start]
+    show = lambda at, n: (f"{at[0]}/{n}" if len(at) == 1 else f"{at[0]}-{at[-1]}/{n}") if at else None
+    terms = {"feature_truncation"}
+    for kind, term in (("CDS", "coding_sequence_variant"), ("five_prime_utr", "5_prime_UTR_variant"), ("three_prime_utr", "3_prime_UTR_variant")):
+        if touched([(s, e) for k, s, e in parts if k == kind]):
+            terms.add(term)
+    if touched(exons):
+        terms.add("non_coding_transcript_exon_variant")
+    if touched(gaps):
+        terms.add("intron_variant")
+    return show(touched(exons), len(exons)), show(touched(gaps), len(exons) - 1), ["transcript_ablation"] if whole else sorted(terms)
+
+
+def test_effects_match_a_scan_of_all_parts(spark):
+    rnd = random.Random(8)
+    parts, hits, want = [], [], {}
+    for t in range(40):
+        strand, at, own = rnd.choice("+-"), 100, []
+        for _ in range(rnd.choice([1, 2, 5, 70])):
+            size = rnd.randint(1, 30)
+            own.append(("exon", at, at + size))
+            at += size + rnd.choice([1, 2, 40])
+            if t % 10 == 0 and rnd.random() < 0.3:
+                own.append(("exon", at - rnd.randint(1, 60), at + rnd.randint(0, 5)))
+        own += [(rnd.choice(["CDS", "five_prime_utr", "three_prime_utr"]), s, s + rnd.randint(0, 50)) for s in (rnd.randint(100, at) for _ in range(3))]
+        own = [(k, s, max(s, e)) for k, s, e in dict.fromkeys(own)]
+        low, high = min(s for _, s, _ in own), max(e for _, _, e in own)
+        parts += [("GRCh38", "1", k, s, e, strand, f"t{t}") for k, s, e in own]
+        for v in range(25):
+            s = rnd.randint(low - 20, high)
+            e = rnd.randint(max(s, low), high + 20)
+            hits.append((f"v{v}", f"t{t}", s, e, 1, "DEL", low, high, strand, "lncRNA"))
+            want[f"v{v}", f"t{t}"] = plain_effects(own, strand, s, e, s <= low and e >= high)
+    out = TX.transcript_effects(spark.createDataFrame(hits, HITS), TX.transcript_layout(spark.createDataFrame(parts, FEATURES)))
+    got = {(r.CNV_ID, r.Transcript_ID): (r.EXON, r.INTRON, r.Consequence) for r in out.collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("convention, bin_size", [("legacy", 7), ("closed", 10), ("closed_vs_bed", 10), ("legacy", 100_000)])
+def test_covered_length_matches_nested_loop(spark, convention, bin_size):
+    rnd = random.Random(bin_size)
+    isl, at = [], 5
+    for _ in range(40):
+        at += rnd.randint(1, 40)
+        isl.append((rnd.choice("ab"), at, at + rnd.choice([0, 1, 5, 90])))
+        at = isl[-1][2]
+    items = [(i, rnd.choice("abc"), s, s + rnd.choice([0, 1, 30, 2000])) for i, s in enumerate(rnd.randint(1, at + 50) for _ in range(200))]
+    first, more = {"legacy": (0, 0), "closed": (0, 1), "closed_vs_bed": (-1, 0)}[convention]
+    want = {i: sum(max(0, min(e, re) - max(s + first, rs) + more) for k, rs, re in isl if k == c) for i, c, s, e in items}
+    got = I.with_covered_length(spark.createDataFrame(items, "id int, Chr string, Start bigint, End bigint"),
+                                spark.createDataFrame(isl, "Chr string, region_start bigint, region_end bigint"),
+                                ["Chr"], "n", convention=convention, bin_size=bin_size)
+    assert {r.id: r.n for r in got.collect()} == want
+
+
 def test_lower_median(spark):
     rnd = random.Random(3)
     rows = [("a" if i % 3 else "b", rnd.choice([1, 2, 5, 100, 1000, 77777, 10**7])) for i in range(301)]
