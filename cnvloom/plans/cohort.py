@@ -51,6 +51,15 @@ class Cohort:
         if self.gene_source == "annotations" and build != annotated_build:
             raise ValueError(f"annotator output is of {annotated_build}, the run of {build}")
         self._islands: dict[tuple[str, str], DataFrame] = {}
+        self.restricted = False
+
+    def of_variants(self, variants: DataFrame) -> Cohort:
+        """The same run for the given variants only: their hits, genes and matches."""
+        part = Cohort(self.spark, self.data_dir, self.build, self.gene_source, self.build, self.files, self.calls)
+        # What does not depend on variants is shared.
+        part._islands, part.features, part.members = self._islands, self.features, self.members
+        part.variants, part.restricted = variants, True
+        return part
 
     def table(self, name: str) -> DataFrame:
         return tables.load(self.spark, self.data_dir, name, self.build, self.files)
@@ -135,7 +144,8 @@ class Cohort:
 
     @cached_property
     def annotations(self) -> DataFrame:
-        return GN.format_annotations(self.table("raw_annotations"))
+        told = GN.format_annotations(self.table("raw_annotations"))
+        return told.join(self.variants, "CNV_ID", "left_semi") if self.restricted else told
 
     @cached_property
     def gene_db(self) -> DataFrame:
