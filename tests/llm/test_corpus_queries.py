@@ -96,3 +96,28 @@ def test_pipeline_keeps_columns_and_shrinks(spark, data):
     out = corpus_pipeline.run(spark, data)
     assert out.columns == [*docs.columns, "repeats"]
     assert 0 < out.count() < docs.count()
+
+
+STAGES = dict(corpus_pipeline.STAGES)
+MADE_UP = "doc_id long, text string, source string, repeats string"
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_stages_take_odd_rows(spark, data, name):
+    """Nulls, a repeated row, a clashing column name and no column ``n_chars``."""
+    text = " ".join(f"word{k * k % 97}" for k in range(80))
+    rows = [(1, None, None, "x"), (2, "", "a", None), (3, text, "a", "x"), (3, text, "a", "x"), (4, text + " end", None, "x"), (5, "short", "b", "x")]
+    out = STAGES[name](spark, spark.createDataFrame(rows, MADE_UP), data)
+    assert out.columns == ["doc_id", "text", "source", "repeats"]
+    got = sorted((r.doc_id, r.text) for r in out.collect() if r.text)
+    if name == "near_duplicates":
+        assert got == [(3, text), (3, text), (5, "short")]
+    elif name == "repeated_passages":
+        assert got == [(3, text), (3, text), (4, " end"), (5, "short")] and out.filter("text is null").count() == 1
+    elif name == "benchmark_items":
+        assert out.count() == len(rows)
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_stages_take_empty_tables(spark, data, name):
+    assert STAGES[name](spark, spark.createDataFrame([], MADE_UP), data).collect() == []
