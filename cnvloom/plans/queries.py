@@ -138,12 +138,10 @@ def multi_region_coverage(spark: SparkSession, data_dir: str, build: str = "GRCh
         "CNV_ID", *[f"{s}_Overlap" for s in REGION_SETS])
 
 
-def named_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coverage of each variant by every track of browser regions but the chromosome bands."""
-    co = Cohort(spark, data_dir)
-    tracks = co.table("region_tracks").filter((F.col("build") == "GRCh38") & (F.col("track") != "cytoband"))
-    return RG.named_coverage(co.variants.select("CNV_ID", *C.VARIANT_KEY), tracks.select(
-        F.col("track").alias("region_set"), F.col("chrom").alias("Chr"), F.col("chromStart").alias("Start"), F.col("chromEnd").alias("End")))
+def named_region_coverage(spark: SparkSession, data_dir: str, region_files: dict[str, str]) -> DataFrame:
+    """Coverage of each variant by the region sets in ``region_files``: names with interval files."""
+    variants = Cohort(spark, data_dir).variants.select("CNV_ID", *C.VARIANT_KEY)
+    return RG.named_coverage(variants, io.read_region_sets(spark, region_files))
 
 
 def cnv_db_build(spark: SparkSession, data_dir: str, build: str = "GRCh38",

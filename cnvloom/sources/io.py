@@ -6,12 +6,15 @@ Parquet is read with column pruning and predicate pushdown left to Catalyst.
 
 from __future__ import annotations
 
-import os
+import csv
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cnvloom.sources import block_gzip as BG
+
 # Declared schema of a call table. The five variant columns are required; the
 # others are known optional columns; anything else in the input is passed through.
 CALL_REQUIRED = ["SampleID", "Chr", "Start", "End", "Type"]
@@ -31,7 +34,6 @@ CALL_SCHEMA = T.StructType([
 ])
 
 PARQUET_EXTENSIONS = (".parquet", ".parq")
-TEXT_EXTENSIONS = (".tsv", ".txt", ".tab", ".bed", ".csv", ".gz")
 
 
 class MissingColumnsError(ValueError):
@@ -39,10 +41,32 @@ class MissingColumnsError(ValueError):
 
 
 def _is_parquet(path: str) -> bool:
-    p = path.rstrip("/").lower()
-    if p.endswith(PARQUET_EXTENSIONS):
-        return True
-    return os.path.isdir(path) and not p.endswith(TEXT_EXTENSIONS)
+    """Whether a name says Parquet: by its extension, or by having none, as table folders do.
+
+    Only the name counts, so a path means the same on every kind of storage.
+    """
+    name = path.rstrip("/").rpartition("/")[2].lower()
+    return name.endswith(PARQUET_EXTENSIONS) or "." not in name
+
+
+def _delimited(spark: SparkSession, path: str, schema: T.StructType | None = None, sep: str = "\t",
+               header: bool = False, **options: str) -> DataFrame:
+    """Delimited text, typed by ``schema`` or, with a header, named by it.
+
+    A block-gzipped file is read by many tasks; Spark reads all other text.
+    """
+    if not BG.is_block_gzip(path):
+        reader = spark.read.options(sep=sep, header=header, **options)
+        return (reader.schema(schema) if schema else reader).csv(path)
+    if schema is None:
+        first = BG.read_lines(spark, path).first()
+        names = next(csv.reader([first.value if first else ""], delimiter=sep))
+        schema = T.StructType([T.StructField(n if header else f"_c{i}", T.StringType()) for i, n in enumerate(names)])
+    lines = BG.read_lines(spark, path, skip_first=header).filter("value <> ''")
+    if "comment" in options:
+        lines = lines.filter(~F.col("value").startswith(options["comment"]))
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    return lines.select(F.from_csv("value", kinds, {"sep": sep, **options}).alias("row")).select("row.*")
 
 
 def resolve_columns(df: DataFrame, wanted: list[str]) -> DataFrame:
@@ -63,19 +87,17 @@ def read_calls(spark: SparkSession, path: str) -> DataFrame:
 
     Required names are matched ignoring case, ``SampleID`` is always text and
     extra columns are kept. Parquet is read with the types of the file, so a table
-    whose sample IDs are whole numbers is read too; declared columns it lacks are null.
+    whose sample IDs are whole numbers is read too. Optional columns that the table lacks
+    stay absent, so that later steps can tell them from empty ones.
     """
     if _is_parquet(path):
         df = resolve_columns(spark.read.parquet(path), CALL_REQUIRED)
         own = {c.lower(): c for c in df.columns}
-        declared = [F.col(own[f.name.lower()]).cast(f.dataType).alias(f.name) if f.name.lower() in own
-                    else F.lit(None).cast(f.dataType).alias(f.name) for f in CALL_SCHEMA.fields]
+        declared = [F.col(own[f.name.lower()]).cast(f.dataType).alias(f.name)
+                    for f in CALL_SCHEMA.fields if f.name.lower() in own]
         known = {f.name.lower() for f in CALL_SCHEMA.fields}
         return df.select(*declared, *[c for c in df.columns if c.lower() not in known])
-    header = spark.read.option("sep", "\t").option("header", True).csv(path).schema
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in header.fields])
-    raw = spark.read.schema(text).option("sep", "\t").option("header", True).csv(path)
-    raw = resolve_columns(raw, CALL_REQUIRED)
+    raw = resolve_columns(_delimited(spark, path, header=True), CALL_REQUIRED)
     cols = []
     for f in raw.schema.fields:
         target = next((d for d in CALL_SCHEMA.fields if d.name.lower() == f.name.lower()), None)
@@ -93,9 +115,9 @@ def read_table(spark: SparkSession, path: str, required: list[str] | None = None
     if _is_parquet(path):
         df = spark.read.parquet(path)
     elif p.endswith((".tsv", ".tsv.gz", ".txt", ".txt.gz", ".tab", ".bed", ".bed.gz")):
-        df = spark.read.option("sep", sep or "\t").option("header", True).csv(path)
+        df = _delimited(spark, path, sep=sep or "\t", header=True)
     elif p.endswith((".csv", ".csv.gz")):
-        df = spark.read.option("sep", sep or ",").option("header", True).csv(path)
+        df = _delimited(spark, path, sep=sep or ",", header=True)
     else:
         raise ValueError(f"unsupported table format: {path}")
     if required:
@@ -119,8 +141,7 @@ INTERVAL_SCHEMA = T.StructType([
 
 def read_intervals(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """BED-like ``Chr, Start, End`` text (optionally gzipped); extra columns are ignored."""
-    raw = (spark.read.option("sep", "\t").option("header", header)
-           .option("comment", "#").csv(path))
+    raw = _delimited(spark, path, header=header, comment="#")
     first = raw.columns[:3]
     return raw.select(F.col(first[0]).alias("Chr"),
                       F.col(first[1]).try_cast("bigint").alias("Start"),
@@ -133,7 +154,7 @@ def read_annotation_tab(spark: SparkSession, path: str) -> DataFrame:
     The file is read as text lines so the header can be recognised; all fields
     stay text, as the annotator writes them.
     """
-    lines = spark.read.text(path)
+    lines = BG.read_lines(spark, path) if BG.is_block_gzip(path) else spark.read.text(path)
     header_row = lines.filter(F.col("value").startswith("#") & ~F.col("value").startswith("##")).first()
     if header_row is None:
         raise ValueError(f"{path}: no header line")
@@ -150,6 +171,13 @@ def load_raw_annotations(spark: SparkSession, path: str) -> DataFrame:
     return read_annotation_tab(spark, path)
 
 
+def read_region_sets(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Named interval files, plain or gzipped, as one table ``region_set, Chr, Start, End``."""
+    sets = [read_intervals(spark, path).select(F.lit(name).alias("region_set"), "Chr", "Start", "End")
+            for name, path in files.items()]
+    return reduce(DataFrame.unionByName, sets)
+
+
 GTF_SCHEMA = T.StructType([
     T.StructField("seqname", T.StringType()),
     T.StructField("source", T.StringType()),
@@ -165,8 +193,7 @@ GTF_SCHEMA = T.StructType([
 
 def read_gtf(spark: SparkSession, path: str, build: str | None = None) -> DataFrame:
     """Nine-column gene model text (optionally gzipped) as a feature table."""
-    df = (spark.read.schema(GTF_SCHEMA).option("sep", "\t").option("comment", "#")
-          .option("quote", "").csv(path))
+    df = _delimited(spark, path, GTF_SCHEMA, comment="#", quote="")
     if build is not None:
         df = df.withColumn("build", F.lit(build))
     return df
@@ -186,8 +213,7 @@ VCF_SCHEMA = T.StructType([
 
 def read_vcf_sites(spark: SparkSession, path: str, build: str) -> DataFrame:
     """The first eight VCF columns (sites only), tagged with the build."""
-    df = (spark.read.schema(VCF_SCHEMA).option("sep", "\t").option("comment", "#")
-          .option("quote", "").csv(path))
+    df = _delimited(spark, path, VCF_SCHEMA, comment="#", quote="")
     return df.withColumn("QUAL", F.col("QUAL").try_cast("double")).withColumn("build", F.lit(build))
 
 

@@ -1,5 +1,7 @@
 """Whole runs: builds, inputs from text, repeated transcripts and report options."""
 
+import gzip
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -92,8 +94,36 @@ def test_sample_burden_counts_each_gene_once(spark):
     assert got == {"s": (2, 6.0, 2, 6.0), "none": (0, 0.0, 0, 0.0)}
 
 
-def test_named_regions_cover_each_set(spark, tiny):
-    got = Q.named_region_coverage(spark, tiny)
-    sets = Cohort(spark, tiny).table("region_tracks").filter("build = 'GRCh38' and track <> 'cytoband'").select("track").distinct().count()
-    assert got.count() == sets * Cohort(spark, tiny).variants.count()
-    assert got.filter("Overlap < 0 or Overlap >= 1 or Overlap is null").count() == 0 < got.filter("Overlap > 0").count()
+def test_named_regions_cover_each_set(spark, tiny, tmp_path):
+    """Sets from plain and gzipped interval files against a loop over all their positions."""
+    variants = Cohort(spark, tiny).variants.select("CNV_ID", "Chr", "Start", "End").collect()
+    rng, sets = random.Random(4), {}
+    for name in ("few", "many", "elsewhere"):
+        near = [rng.choice(variants) for _ in range({"few": 3, "many": 400}.get(name, 0))]
+        sets[name] = [(v.Chr, max(0, v.Start + rng.randint(-5000, 5000)), v.End + rng.randint(-500, 5000)) for v in near] or [("chrM", 1, 9)]
+        sets[name] = [(c, min(s, e), e) for c, s, e in sets[name]] * 2
+        text = "".join(f"{c}\t{s}\t{e}\n" for c, s, e in sets[name]).encode()
+        (tmp_path / f"{name}.bed.gz").write_bytes(gzip.compress(text)) if name == "many" else (tmp_path / f"{name}.bed").write_bytes(text)
+    want = {}
+    for name, spans in sets.items():
+        merged = []
+        for c, s, e in sorted(spans):
+            if merged and merged[-1][0] == c and s <= merged[-1][2]:
+                merged[-1][2] = max(merged[-1][2], e)
+            else:
+                merged.append([c, s, e])
+        for v in variants:
+            shared = sum(max(0, min(v.End, e) - max(v.Start, s)) for c, s, e in merged if c == v.Chr)
+            want[v.CNV_ID, name] = shared / (v.End - v.Start + 1)
+    files = {name: str(next(tmp_path.glob(f"{name}.bed*"))) for name in sets}
+    got = {(r.CNV_ID, r.region_set): r.Overlap for r in Q.named_region_coverage(spark, tiny, files).collect()}
+    assert got == want and any(want.values())
+
+
+def test_burden_without_the_second_caller(spark, tiny, tmp_path):
+    """Parquet calls that lack the overlap column give the stratum of all calls alone."""
+    calls = spark.read.parquet(f"{tiny}/cnv_calls.parquet").drop("Two_Algorithm_Overlap")
+    calls.write.parquet(str(tmp_path / "calls.parquet"))
+    co = Cohort(spark, tiny, files={"cnv_calls": str(tmp_path / "calls.parquet")})
+    report = B.burden_report(co.cnv_db, co.gene_db, co.constraint)
+    assert {r.group_name for r in report.select("group_name").distinct().collect()} == {B.ALL_GROUP}
