@@ -120,3 +120,16 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     got = {r.doc_id: (r.licence, r.inherited_from) for r in scan_licences(df).collect()}
     assert got == {1: ("MIT", None), 2: ("CC-BY-NC-4.0", "p/a"), 3: ("CC-BY-NC-4.0", None), 4: ("MIT", "p"), 5: (None, None),
                    6: ("Apache-2.0", None), 7: ("MIT", None), 8: (None, None), 9: (None, None)}
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<p>say <textarea>\none\ntwo &amp; three</textarea>", "say one\ntwo & three"),
+    ("<select><option>red<option selected>blue</select>", "red\nblue"),
+    ("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>", "yes"),
+    ("a<div hidden/>not this</div>b", "ab"),
+    ("<table><tr><td colspan=2>wide<td>c<tr><td>1<td>2<td>3<tr><td rowspan=2>x<td>y<td>z<tr><td>p<td>q</table>",
+     "wide  c\n1  2  3\nx  y  z\n   p  q"),
+    ("<ol start=3><li>c<li value=9>i<li>j</ol><ol start=0><li>zero</ol>", "3. c\n9. i\n10. j\n\n0. zero"),
+])
+def test_pages_show_what_browsers_show(page, text):
+    assert H.page_text(page) == text
