@@ -5,7 +5,8 @@ the item's own best score, so that 1 means the whole item. Every passage of ever
 document is a query. Upper bounds decide what is scored, as in block-max WAND: first the
 largest impact of each pair over all items, then over each block of items; only blocks
 that can still reach the threshold are scored exactly, so nothing above it is missed.
-Retrieved pairs are confirmed on the words of the question and of the answer.
+Retrieved items are scored again in passages of their own length, so that no other item
+has a say in where they are found, and confirmed on the words of question and answer.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from cnvloom.llm.tables import parts_for, written
 
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
+#: Words that a passage advances by at least, however short the item.
+LEAST_REACH = 32
 #: Benchmark text that one task indexes; documents meet a larger benchmark part by part.
 INDEX_BYTES = 2 << 20
 #: Document text that one task searches.
@@ -45,6 +48,7 @@ class _Index:
 
     def __init__(self, items: pa.Table, n_items: int, mean: float, reach: int):
         self.ids, self.reach = items["item"].to_numpy(), reach
+        self.own_reach = np.maximum(LEAST_REACH, items["n_words"].to_numpy())
         self.question, self.answer = ([np.frombuffer(x, T.U) for x in items[c].to_pylist()] for c in ("question", "answer"))
         posting = items["postings"].combine_chunks()
         owner = np.repeat(np.arange(len(self.ids)), posting.value_lengths().to_numpy())
@@ -59,6 +63,9 @@ class _Index:
         self.run = np.flatnonzero(new | np.concatenate(([True], block[1:] != block[:-1])))
         self.block, self.by_block = block[self.run], np.maximum.reduceat(self.impact, self.run)
         self.pairs, self.most = pair[new], np.maximum.reduceat(self.impact, np.flatnonzero(new))
+        by_item = np.argsort(self.item, kind="stable")
+        self.item_pairs, self.item_impact = (np.cumsum(new) - 1)[by_item], self.impact[by_item]
+        self.item_edge = np.searchsorted(self.item[by_item], np.arange(len(self.ids) + 1))
         self.first_run = np.append(np.searchsorted(self.run, np.flatnonzero(new)), len(self.run))
         self.run = np.append(self.run, len(pair))
         self.bits = max(16, int(len(self.pairs)).bit_length() + 6)
@@ -85,28 +92,45 @@ class _Index:
         hit, at, doc = hit[ok], at[ok], owner[hit[ok]]
         if not len(hit):
             return
-        # Passages of twice the longest item, each half shared with the next, hold any item whole.
+        # Passages of three times the longest item, one begun at each length, hold whole any
+        # passage of twice an item's own length.
         own_first = np.searchsorted(owner, np.arange(len(texts)))
-        half = (hit - own_first[doc]) // self.reach
-        first = np.cumsum(count // self.reach + 2) - (count // self.reach + 2)
-        passage = np.concatenate((first[doc] + half, first[doc] + half + 1))
-        key = np.unique(passage.astype(np.int64) * len(self.pairs) + np.tile(at, 2))
-        passage, at = key // len(self.pairs), key % len(self.pairs)
+        place = hit - own_first[doc]
+        first = np.cumsum(count // self.reach + 3) - (count // self.reach + 3)
+        passage = np.concatenate([first[doc] + place // self.reach + k for k in range(3)])
+        key = np.unique(passage.astype(np.int64) * len(self.pairs) + np.tile(at, 3))
+        passage, pairs = key // len(self.pairs), key % len(self.pairs)
         edge = np.flatnonzero(np.concatenate(([True], passage[1:] != passage[:-1])))
-        last = np.append(edge[1:], len(at))
+        last = np.append(edge[1:], len(pairs))
         best: dict[tuple[int, int], tuple] = {}
         words_at = np.cumsum(count) - count
-        for k in np.flatnonzero(np.add.reduceat(self.most[at], edge) >= least):
-            for item, score in self.scores(at[edge[k]:last[k]], least):
+        doc_edge = np.searchsorted(doc, np.arange(len(texts) + 1))
+        for k in np.flatnonzero(np.add.reduceat(self.most[pairs], edge) >= least):
+            for item, _ in self.scores(pairs[edge[k]:last[k]], least):
                 d = int(np.searchsorted(first, passage[edge[k]], "right")) - 1
-                start = words_at[d] + max(0, int(passage[edge[k]] - first[d]) - 1) * self.reach
-                near = hashes[start:min(start + 2 * self.reach + 1, words_at[d] + count[d])]
-                shares = [np.isin(x[item], near).mean() if len(x[item]) else 1.0 for x in (self.question, self.answer)]
-                if min(shares) >= overlap and score > best.get((d, item), (0,))[0]:
-                    best[d, item] = (score, *map(float, shares))
+                begin = (int(passage[edge[k]] - first[d]) - 2) * self.reach
+                near = slice(*(doc_edge[d] + np.searchsorted(place[doc_edge[d]:doc_edge[d + 1]], (begin, begin + 3 * self.reach))))
+                words = hashes[words_at[d]:words_at[d] + count[d]]
+                for found in self.confirmed(item, place[near], at[near], words, least, overlap):
+                    best[d, item] = max(found, best.get((d, item), found))
         for (d, item), found in best.items():
             yield d, int(self.ids[item]), *found
 
+    def confirmed(self, item: int, place: np.ndarray, pairs: np.ndarray, words: np.ndarray, least: float, overlap: float) -> Iterator[tuple]:
+        """Score and overlaps of an item in each passage of twice its length that holds enough of it."""
+        own = slice(self.item_edge[item], self.item_edge[item + 1])
+        known, impact, reach = self.item_pairs[own], self.item_impact[own], int(self.own_reach[item])
+        at = np.minimum(np.searchsorted(known, pairs), len(known) - 1)
+        held = known[at] == pairs
+        part = place[held] // reach
+        key = np.unique(np.concatenate((part, part + 1)) * len(known) + np.tile(at[held], 2))
+        score = np.bincount(key // len(known), impact[key % len(known)])
+        for k in np.flatnonzero(score >= least):
+            near = words[max(0, k - 1) * reach:(k + 1) * reach + 1]
+            shares = [float(np.isin(x[item], near).mean()) if len(x[item]) else 1.0 for x in (self.question, self.answer)]
+            if min(shares) >= overlap:
+                yield float(score[k]), *shares
+
 
 def _read_items(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words and word pairs of each item that has at least two words."""
@@ -155,7 +179,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, overla
     index = index.withColumn("block", F.explode(F.expr(f"sequence(0L, {n_blocks - 1}L)")))
     rows = rows.withColumn("block", F.expr(f"pmod(xxhash64(id, text), {n_blocks})"))
     rows = rows.withColumn("part", F.explode(F.expr(f"sequence(0L, {parts - 1}L)")))
-    search = _searched(n_items, mean, max(32, longest), least, overlap)
+    search = _searched(n_items, mean, max(LEAST_REACH, longest), least, overlap)
     return rows.groupBy("block", "part").cogroup(index.groupBy("block", "part")).applyInArrow(search, FOUND)
 
 

@@ -1,5 +1,8 @@
+import math
 import os
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -91,6 +94,51 @@ def test_scores_do_not_depend_on_how_the_benchmark_is_cut(spark, monkeypatch):
     assert len(whole) >= 10 and found() == whole
 
 
+def plain_leaks(docs, items, least=0.5, overlap=0.8):
+    """Every item scored in every passage of twice its length, without an index."""
+    words = {i: t.lower().split() for i, t in items.items()}
+    pairs = {i: Counter(zip(w, w[1:])) for i, w in words.items()}
+    held = Counter(p for own in pairs.values() for p in own)
+    mean = sum(len(w) - 1 for w in words.values()) / len(words)
+    found = {}
+    for i, own in pairs.items():
+        length = 1 - D.B + D.B * (len(words[i]) - 1) / mean
+        impact = {p: math.log(1 + (len(items) - held[p] + 0.5) / (held[p] + 0.5)) * n * (D.K1 + 1) / (n + D.K1 * length) for p, n in own.items()}
+        reach, n = max(32, len(words[i])), len(words[i]) - len(words[i]) // 4
+        for d, text in docs.items():
+            said = text.lower().split()
+            for k in range(len(said) // reach + 2):
+                near = said[max(0, k - 1) * reach:(k + 1) * reach + 1]
+                score = sum(impact[p] for p in set(zip(near, near[1:])) & set(impact)) / sum(impact.values())
+                shares = [len(set(x) & set(near)) / len(set(x)) if x else 1 for x in (words[i][:n], words[i][n:])]
+                if score >= least and min(shares) >= overlap:
+                    found[d, i] = max(found.get((d, i), 0), round(score, 6))
+    return found
+
+
+def test_no_score_is_lost_to_pruning(spark):
+    rng = random.Random(9)
+    word = lambda: f"w{int(rng.random() ** 3 * 60)}"
+    items = {i: " ".join(word() for _ in range(rng.choice([4, 8, 20, 70]))) for i in range(40)}
+    docs = {}
+    for d in range(120):
+        parts = [" ".join(word() for _ in range(rng.randint(0, 90)))]
+        for text in rng.sample(list(items.values()), 2):
+            kept = [w if rng.random() < 0.93 else word() for w in text.split()]
+            parts += [" ".join(kept), " ".join(word() for _ in range(rng.randint(0, 90)))]
+        docs[d] = " ".join(parts)
+    found = find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                       spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): round(r.score, 6) for r in found.collect()} == plain_leaks(docs, items)
+
+
+def test_a_long_item_does_not_widen_the_passages_of_others(spark):
+    apart = "alpha beta gamma " + " ".join(f"x{k}" for k in range(180)) + " gamma delta epsilon zeta"
+    docs = spark.createDataFrame([(1, apart)], "doc_id long, text string")
+    items = [(1, "alpha beta gamma delta epsilon zeta"), (2, " ".join(f"y{k}" for k in range(300)))]
+    assert find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect() == []
+
+
 def test_pipeline_keeps_columns_and_shrinks(spark, data):
     docs = Q.table(spark, data, "documents")
     out = corpus_pipeline.run(spark, data)
