@@ -8,6 +8,10 @@ vectors get one more coordinate that makes them equally long.
 
 Equal vectors are one point of the graph with its smallest ids, as many as a query can
 return: a vector that a third of all rows share neither clogs the graph nor loses rows.
+
+How many points a search must hold to find the nearest depends on the data, so each shard
+measures it once its graph is built: it searches for some of its own vectors, compares the
+results with a full scan, and widens the search until enough of them agree.
 """
 
 from __future__ import annotations
@@ -23,6 +27,8 @@ from cnvloom.llm.tables import parts_for, written
 
 LINKS = 16
 BUILD_WIDTH, SEARCH_WIDTH = 64, 160
+#: Share of the true neighbours that a shard's searches find for its trial queries.
+RECALL, TRIALS = 0.95, 256
 SHARD_ROWS, QUERY_ROWS = 12_000, 8_000
 _CHUNK = 256
 
@@ -178,17 +184,35 @@ def search_graph(graph: dict, queries: np.ndarray, width: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def search_width(graph: dict, vectors: np.ndarray, k: int) -> int:
+    """Least width, doubled from ``SEARCH_WIDTH``, at which searches for up to ``TRIALS`` of the vectors reach ``RECALL``."""
+    trial = vectors[graph["order"][:TRIALS]]
+    k, width = min(k, len(vectors)), max(SEARCH_WIDTH, 2 * k)
+    value = trial @ vectors.T
+    least = np.partition(value, len(vectors) - k, axis=1)[:, len(vectors) - k, None]
+    while width < len(vectors):
+        near = search_graph(graph, trial, width)
+        found = (near >= 0) & (np.take_along_axis(value, near, 1) >= least)
+        if np.minimum(found.sum(1), k).mean() >= RECALL * k:
+            break
+        width *= 2
+    return width
+
+
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     flat = column.combine_chunks()
     return np.asarray(flat.flatten(), dtype=np.float64).reshape(len(flat), -1)
 
 
-def _index(table: pa.Table) -> pa.Table:
-    vectors = _matrix(table["vector"])
-    packed = io.BytesIO()
-    np.savez(packed, vectors=vectors, **build_graph(vectors))
-    return pa.table({"shard": table["shard"][:1], "ids": pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
-                     "graph": pa.array([packed.getvalue()], pa.binary())})
+def _index(k: int):
+    def run(table: pa.Table) -> pa.Table:
+        vectors = _matrix(table["vector"])
+        graph = build_graph(vectors)
+        packed = io.BytesIO()
+        np.savez(packed, vectors=vectors, width=search_width(graph, vectors, k + 1), **graph)
+        return pa.table({"shard": table["shard"][:1], "ids": pa.array([table["ids"].to_pylist()], pa.list_(pa.list_(pa.int64()))),
+                         "graph": pa.array([packed.getvalue()], pa.binary())})
+    return run
 
 
 def _searched(k: int):
@@ -197,7 +221,7 @@ def _searched(k: int):
         if queries.num_rows and index.num_rows:
             graph = dict(np.load(io.BytesIO(index["graph"][0].as_py())))
             ids, asked, own = index["ids"][0].as_py(), _matrix(queries["vector"]), queries["id"].to_pylist()
-            for q, query, near in zip(own, asked, search_graph(graph, asked, max(SEARCH_WIDTH, 2 * k))):
+            for q, query, near in zip(own, asked, search_graph(graph, asked, int(graph["width"]))):
                 near = near[near >= 0]
                 score = np.einsum("nd,d->n", graph["vectors"][near], query)
                 best = np.argsort(-score, kind="stable")
@@ -217,7 +241,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
 
     A query never finds the row with its own id. Ties go to the smaller id. Rows take no
     part if their id or vector is null, or the vector is empty, all zero, or holds a null
-    or a value that is not finite. All vectors have the same length.
+    or a value that is not finite. All vectors have the same length. Repeated rows count
+    once; an id with several vectors is found once for each, and asks with the smallest.
     """
     def usable(df: DataFrame) -> DataFrame:
         vector = F.col(vector_col).cast("array<double>")
@@ -225,14 +250,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "
         sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         return rows.filter(F.col("id").isNotNull() & sound & F.exists("vector", lambda x: x != 0))
 
-    rows, asked = usable(vectors), usable(queries)
+    rows, asked = usable(vectors), usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
     first = Window.partitionBy("vector").orderBy("id")
-    points = (rows.withColumn("place", F.row_number().over(first)).filter(F.col("place") <= k + 1)
-              .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    points = (rows.withColumn("place", F.dense_rank().over(first)).filter(F.col("place") <= k + 1)
+              .groupBy("vector").agg(F.sort_array(F.collect_set("id")).alias("ids")))
     points = written(points, "distinct-vectors")
     shards, blocks = parts_for(points.count(), SHARD_ROWS), parts_for(asked.count(), QUERY_ROWS)
     index = written(points.withColumn("shard", F.expr(f"pmod(xxhash64(vector), {shards})")).groupBy("shard")
-                    .applyInArrow(_index, "shard long, ids array<array<long>>, graph binary"), "graphs")
+                    .applyInArrow(_index(k), "shard long, ids array<array<long>>, graph binary"), "graphs")
     asked = asked.withColumn("block", F.expr(f"pmod(xxhash64(id), {blocks})")).withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}L))"))
     tasks = index.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
     found = asked.groupBy("shard", "block").cogroup(tasks.groupBy("shard", "block")).applyInArrow(
