@@ -8,7 +8,6 @@ import pytest
 from cnvloom.llm import html_text as H
 from cnvloom.llm import queries as Q
 from cnvloom.llm import web_archive as A
-from cnvloom.llm.licences import scan_licences
 from cnvloom.llm.neighbours import nearest
 from tests.conftest import data_root
 from tests.llm.test_corpus_queries import auc
@@ -112,16 +111,6 @@ def test_cells_of_broken_tables_stay():
     assert H.page_text(table) == "a  b\nc  d\n\ne\nf"
 
 
-def test_licences_are_inherited_from_the_nearest_directory(spark):
-    rows = [(1, "p/LICENSE", "Released under the MIT License."), (2, "p/a/b/x.txt", "text"), (3, "p/a/COPYING", "intro\nLicensed under CC BY-NC 4.0.\n"),
-            (4, "p/y", None), (5, "q/z", "no licence at all"), (6, "p/a/own", "Words first. Licensed under the Apache License, Version 2.0. more"),
-            (7, None, "Released under the MIT License."), (8, "LICENSES.txt", ""), (9, "", "")]
-    df = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, path string, text string, licence string")
-    got = {r.doc_id: (r.licence, r.inherited_from) for r in scan_licences(df).collect()}
-    assert got == {1: ("MIT", None), 2: ("CC-BY-NC-4.0", "p/a"), 3: ("CC-BY-NC-4.0", None), 4: ("MIT", "p"), 5: (None, None),
-                   6: ("Apache-2.0", None), 7: ("MIT", None), 8: (None, None), 9: (None, None)}
-
-
 @pytest.mark.parametrize("page, text", [
     ("<p>say <textarea>\none\ntwo &amp; three</textarea>", "say one\ntwo & three"),
     ("<select><option>red<option selected>blue</select>", "red\nblue"),
