@@ -89,10 +89,21 @@ def constraint_scores(constraint: DataFrame) -> DataFrame:
                              G.to_double("lof_oe_ci_upper").alias("LOEUF"))
 
 
+def transcript_key(genes: DataFrame) -> Column:
+    """Transcript ID to join on; rows without one get a key that matches none.
+
+    Variants between genes have no transcript. As null keys they would all meet in one
+    task, so each gets a key of its own variant instead.
+    """
+    if "CNV_ID" not in genes.columns:
+        return genes["Transcript_ID"]
+    return F.coalesce(genes["Transcript_ID"], F.concat(F.lit("no transcript: "), genes["CNV_ID"]))
+
+
 def attach_constraint(genes: DataFrame, constraint: DataFrame) -> DataFrame:
     """Add LOEUF by transcript ID; every gene row is kept (once per matching score row)."""
     c = constraint_scores(constraint)
-    return genes.join(c, genes["Transcript_ID"] == c["_tx"], "left").drop("_tx")
+    return genes.join(c, transcript_key(genes) == c["_tx"], "left").drop("_tx")
 
 
 def attach_transcript_metadata(genes: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -108,7 +119,7 @@ def attach_transcript_metadata(genes: DataFrame, catalog: DataFrame) -> DataFram
                           "Transcript_problematic_regions_Overlap")
     least = F.min(F.struct(*[c for c in meta.columns if c != "_tx"]))
     meta = meta.groupBy("_tx").agg(least.alias("m")).select("_tx", "m.*")
-    return genes.join(meta, genes["Transcript_ID"] == meta["_tx"], "left").drop("_tx")
+    return genes.join(meta, transcript_key(genes) == meta["_tx"], "left").drop("_tx")
 
 
 def gene_db(annotations: DataFrame, constraint: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cnvloom.session import materialize
+
 CATEGORICAL = ["Type", "Caller", "Chr"]
 # Numeric features; length and probe count enter on a log scale.
 NUMERIC = ["length", "Score", "NumProbes", "problematic_regions_Overlap"]
@@ -49,8 +51,11 @@ def support_pipeline(max_iter: int = 100, reg_param: float = 0.001) -> Pipeline:
 
 
 def score_held_out(cnv_db: DataFrame) -> DataFrame:
-    """Train on samples outside the hold-out; held-out rows with ``label`` and ``p_support``."""
-    rows = support_features(cnv_db)
+    """Train on samples outside the hold-out; held-out rows with ``label`` and ``p_support``.
+
+    The features are written first, as every fitting step reads them again.
+    """
+    rows = materialize(support_features(cnv_db))
     model = support_pipeline().fit(rows.filter(~is_held_out()))
     scored = model.transform(rows.filter(is_held_out()))
     return scored.withColumn("p_support", vector_to_array("probability").getItem(1))

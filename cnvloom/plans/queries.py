@@ -31,7 +31,7 @@ from cnvloom.operators import transcripts as TX
 from cnvloom.plans.cohort import Cohort
 from cnvloom.plans.pipeline import annotate_cohort as _annotate_cohort
 from cnvloom.plans.pipeline import run_together
-from cnvloom.session import new_work_dir
+from cnvloom.session import materialize, new_work_dir
 from cnvloom.sources import io
 
 
@@ -289,7 +289,9 @@ def recurrent_flagging(spark: SparkSession, data_dir: str, out_dir: str | None =
 def recurrent_sample_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Carriers of every recurrent CNV, computed once and also written as tab text."""
     co = Cohort(spark, data_dir)
-    carriers = co.clean.join(R.recurrent_labels(co.full_matches), "CNV_ID").select("rCNV_ID", "SampleID").distinct()
+    calls, counts = co.clean.select("CNV_ID", "SampleID"), co.variants.select("CNV_ID", "n_calls")
+    carriers = (SK.salted_join(calls, R.recurrent_labels(co.full_matches), ["CNV_ID"], counts, "n_calls", "inner")
+                .select("rCNV_ID", "SampleID").distinct())
     out = _out(spark, out_dir, "cohort")
     path = io.write_parquet(R.recurrent_sample_counts(carriers, co.gene_sets), f"{out}/rCNV_counts.parquet")
     counts = spark.read.parquet(path).orderBy("rCNV_ID")
@@ -375,23 +377,26 @@ def approx_gene_carriers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- profiles -------------------------------------------------------------------------
 
-def _profiled(co: Cohort) -> dict[str, DataFrame]:
-    return {"cnvDB": co.flagged, "geneDB": co.gene_db}
+def _profiled(co: Cohort, kind: str) -> dict[str, DataFrame]:
+    """The columns of one kind of cnvDB and geneDB, written once for profiles that read them repeatedly."""
+    tables = {"cnvDB": co.flagged, "geneDB": co.gene_db}
+    return {name: materialize(df.select(*[f.name for f in df.schema.fields if PR.column_kind(f.dataType) == kind]))
+            for name, df in tables.items()}
 
 
 def column_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     co = Cohort(spark, data_dir)
-    return PR.profile_tables(_profiled(co))["column_ranges"]
+    return PR.column_ranges(co.flagged, "cnvDB").unionByName(PR.column_ranges(co.gene_db, "geneDB"))
 
 
 def numeric_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
-    co = Cohort(spark, data_dir)
-    return PR.profile_tables(_profiled(co))["numeric_histograms"]
+    tables = _profiled(Cohort(spark, data_dir), "numeric")
+    return PR.union_all([PR.numeric_histograms(df, name, PR.column_ranges(df, name)) for name, df in tables.items()])
 
 
 def top_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    co = Cohort(spark, data_dir)
-    return PR.profile_tables(_profiled(co))["top_values"]
+    tables = _profiled(Cohort(spark, data_dir), "categorical")
+    return PR.union_all([PR.top_values(df, name) for name, df in tables.items()])
 
 
 def output_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cnvloom.operators import calls as C
 from cnvloom.operators import recurrent as R
+from cnvloom.operators.skew import salted_join
 from cnvloom.sources.io import CALL_SCHEMA
 
 
@@ -105,7 +106,9 @@ def start_recurrent_counts_stream(spark: SparkSession, source_dir: str, labels:
     ``labels`` (``CNV_ID, rCNV_ID``) is the static result of gene-set matching.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        flagged = C.clean_calls(batch).select("CNV_ID", "SampleID").join(labels, on="CNV_ID")
+        calls = C.clean_calls(batch).select("CNV_ID", "SampleID")
+        counts = calls.groupBy("CNV_ID").agg(F.count(F.lit(1)).alias("_n"))
+        flagged = salted_join(calls, labels, ["CNV_ID"], counts, "_n", "inner")
         (flagged.select("rCNV_ID", "SampleID").distinct().write.mode("overwrite")
          .parquet(_batch_path(f"{state_dir}/deltas", batch_id)))
 
