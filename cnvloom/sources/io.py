@@ -221,9 +221,17 @@ PARQUET_CODECS = ("zstd", "lz4", "snappy", "gzip", "none", "uncompressed")
 
 
 def write_parquet(df: DataFrame, path: str, codec: str = "zstd",
-                  partition_by: list[str] | None = None) -> str:
+                  partition_by: list[str] | None = None, order_by: list[str] | None = None) -> str:
+    """Write ``df`` to ``path`` and return the path.
+
+    With ``order_by`` each file holds its own range of these columns, in order, so a lookup
+    by position skips most files and row groups. End the list with a column that varies
+    where the others repeat (a common variant), so that those rows can span several files.
+    """
     if codec not in PARQUET_CODECS:
         raise ValueError(f"unsupported codec {codec}")
+    if order_by:
+        df = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     w = df.write.mode("overwrite").option("compression", codec)
     if partition_by:
         w = w.partitionBy(*partition_by)

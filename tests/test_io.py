@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cnvloom.sources import io
 
@@ -108,3 +109,23 @@ def test_write_tsv_with_and_without_header(spark, folder):
     plain = [f for f in os.listdir(f"{folder}/n") if f.startswith("part-") and os.path.getsize(f"{folder}/n/{f}")]
     with open(f"{folder}/n/{plain[0]}") as f:
         assert f.read().splitlines() == ["chr1\t1\ta,b"]
+
+
+def test_ordered_output_lets_lookups_skip_files(spark, tmp_path):
+    rows = spark.range(20_000).select(F.concat(F.lit("chr"), F.col("id") % 4).alias("Chr"), (F.col("id") * 7919 % 1_000_003).alias("Start"),
+                                      F.col("id").cast("string").alias("SampleID"))
+    common = spark.range(10_000).select(F.lit("chr2").alias("Chr"), F.lit(500).cast("long").alias("Start"), F.concat(F.lit("s"), "id").alias("SampleID"))
+    df = rows.union(common)
+    # So few rows would otherwise end in one file.
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        path = io.write_parquet(df, str(tmp_path / "calls"), order_by=["Chr", "Start", "SampleID"])
+    finally:
+        spark.conf.set(setting, before)
+    back = spark.read.parquet(path).withColumn("file", F.input_file_name())
+    assert back.select("file").distinct().count() >= 6
+    assert back.filter("Chr = 'chr1' and Start between 1000 and 50000").select("file").distinct().count() <= 2
+    assert back.filter("Chr = 'chr2' and Start = 500").select("file").distinct().count() >= 2
+    assert back.drop("file").exceptAll(df).count() == 0 and back.count() == 30_000
