@@ -1,6 +1,7 @@
 """Carrier depth, frequency within the cohort, linear clusters and annotator agreement,
 against nested loops over small made-up calls."""
 
+import os
 import random
 from collections import defaultdict
 
@@ -59,6 +60,19 @@ def test_frequency_counts_near_identical_calls(spark):
     assert {r.CNV_ID: tuple(r[1:]) for r in got} == want and len(got) == len(want)
 
 
+def _written_bytes(spark):
+    folders = os.walk(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"))
+    return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in folders for f in files)
+
+
+def test_frequency_of_a_pile_writes_no_pairs(spark):
+    calls = [(f"s{i % 500}", "DEL", 1_000_000 + i, 1_400_000 + i) for i in range(1500)]
+    before = _written_bytes(spark)
+    got = CH.variant_frequency(_calls(spark, calls)).collect()
+    assert len(got) == 1500 and {tuple(r[1:]) for r in got} == {(1500, 500, 1.0)}
+    assert _written_bytes(spark) - before < 1500 * 1000
+
+
 def test_piles_of_alike_variants_need_few_links(spark):
     rnd = random.Random(1)
     pile = {(10_000_000 + rnd.randint(0, 9000), 10_400_000 + rnd.randint(0, 9000)) for _ in range(20_000)}
