@@ -8,18 +8,15 @@ sparse dot product, so whole texts are scored at the speed of hashing.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cnvloom.llm import text as T
-from cnvloom.llm.training import labelled_sample
+from cnvloom.llm.training import SHARD_ROWS, average_model, labelled_shards
 
 SLOT_BITS = 20
-SAMPLE_ROWS = 12_000
 EPOCHS = 3
 ALPHA, BETA, L1, L2 = 0.3, 1.0, 0.05, 0.5
 
@@ -37,16 +34,16 @@ def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return slot[order], np.bincount(owner, minlength=len(texts))
 
 
-def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows, labels = [], []
-    for batch in batches:
-        texts = T.utf8(batch["text"])
-        labels += batch["label"].to_pylist()
-        for i, j in T.blocks(texts):
-            slot, count = _features(texts[i:j])
-            for own in np.split(slot, np.cumsum(count)[:-1]):
-                at, times = np.unique(own, return_counts=True)
-                rows.append((at.astype(np.int32), (times / max(1, len(own)) ** 0.5).astype(np.float32)))
+def _fit(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and bias learned from a shard, and the number of texts behind each."""
+    texts, labels, rows, seen = T.utf8(table["text"]), table["label"].to_pylist(), [], np.zeros((1 << SLOT_BITS) + 1)
+    seen[-1] = len(texts)
+    for i, j in T.blocks(texts):
+        slot, count = _features(texts[i:j])
+        for own in np.split(slot, np.cumsum(count)[:-1]):
+            at, times = np.unique(own, return_counts=True)
+            seen[at] += 1
+            rows.append((at.astype(np.int32), (times / max(1, len(own)) ** 0.5).astype(np.float32)))
     z, n = np.zeros((2, 1 << SLOT_BITS))
     shift = np.zeros(2)
 
@@ -66,19 +63,18 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n[at] = ni + g * g
             shift += (error - ((shift[1] + error ** 2) ** 0.5 - shift[1] ** 0.5) / ALPHA * bias, error ** 2)
     bias = -shift[0] / ((BETA + shift[1] ** 0.5) / ALPHA)
-    model = np.append(weights(z, n), bias).astype(np.float32)
-    yield pa.RecordBatch.from_pydict({"model": pa.array([model.tobytes()], pa.binary())})
+    return np.append(weights(z, n), bias), seen
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, usable: Column | None = None, label_col: str = "quality",
-                  max_rows: int = SAMPLE_ROWS, **columns: str) -> np.ndarray:
-    """Weights (one for each slot, then the bias) learned from at most ``max_rows`` labelled texts.
+                  shard_rows: int = SHARD_ROWS, **columns: str) -> np.ndarray:
+    """Weights (one for each slot, then the bias) learned from all labelled texts, ``shard_rows`` at a time.
 
     Without any labelled text all weights are zero and every score is 0.5.
     """
-    sample = labelled_sample(docs, labels, label_col, F.lit(True) if usable is None else usable, max_rows, **columns)
-    found = sample.mapInArrow(_fit, "model binary").first()
-    return np.frombuffer(found[0], np.float32) if found else np.zeros((1 << SLOT_BITS) + 1, np.float32)
+    usable = F.lit(True) if usable is None else usable
+    model = average_model(labelled_shards(docs, labels, label_col, usable, shard_rows=shard_rows, **columns), _fit)
+    return np.zeros((1 << SLOT_BITS) + 1, np.float32) if model is None else model
 
 
 def quality_score(text: Column, model: np.ndarray) -> Column:
