@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 U = np.uint64
-BLOCK_BYTES = 2 << 20
+#: Text worked on at once; its arrays take some eighty times as much memory and stay in the processor's cache.
+BLOCK_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = U(0xD6E8FEB86659FD93)
 _SPACES = np.zeros(256, bool)
@@ -59,7 +60,7 @@ def words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     space = np.concatenate(([True], _SPACES[data]))
     edge = np.flatnonzero(space[1:] != space[:-1])
     start, end = edge[::2], edge[1::2]
-    up, down = _powers(1 << max(22, int(len(data)).bit_length()))
+    up, down = _powers(1 << max(20, int(len(data)).bit_length()))
     total = np.concatenate(([U(0)], np.cumsum((data.astype(U) + U(1)) * up[: len(data)])))
     ends = np.cumsum([len(t) + 1 for t in texts])
     count = np.diff(np.searchsorted(start, ends), prepend=0)
