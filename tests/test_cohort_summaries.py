@@ -5,6 +5,9 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
+import pytest
+
 from cnvloom.operators import clusters as CL
 from cnvloom.operators import cohort as CH
 from cnvloom.operators import genes as GN
@@ -81,6 +84,25 @@ def test_piles_of_alike_variants_need_few_links(spark):
     assert CL.variant_clusters(variants).select("cluster_id", "cluster_size").distinct().count() == 1
 
 
+@pytest.mark.parametrize("fraction", [0.5, 0.8])
+def test_dense_variants_need_fewer_links_than_variants(spark, fraction):
+    rnd = random.Random(7)
+    spots = [(rnd.randint(1, 60_000), rnd.choice([700, 1000, 1300, 2500])) for _ in range(60)]
+    spread = [(s + rnd.randint(0, 150), s + n + rnd.randint(0, 150)) for s, n in spots for _ in range(25)]
+    nodes = np.array(sorted(set(spread)))
+    start, end = nodes.T
+    shared = np.minimum(end[:, None], end) - np.maximum(start[:, None], start) + 1
+    linked = shared >= fraction * (np.maximum(end[:, None] - start[:, None], end - start) + 1)
+    label = np.arange(len(nodes))
+    while (label != (least := np.where(linked, label, len(nodes)).min(1))).any():
+        label = least
+    variants = spark.createDataFrame([("chr1", "DEL", *map(int, n)) for n in nodes], "Chr string, Type string, Start long, End long")
+    got = {r.CNV_ID: r.cluster_id for r in CL.variant_clusters(variants, fraction).collect()}
+    name = [f"chr1_{s}_{e}_DEL" for s, e in nodes]
+    assert got == {name[i]: name[k] for i, k in enumerate(label)} and len(set(label)) > 3
+    assert CL.reciprocal_links(variants, fraction).count() == len(nodes) - len(set(label))
+
+
 def test_annotator_agreement(spark):
     told = spark.createDataFrame(
         [("v1", "t1", "1/2", 0.5), ("v1", "t1", "1/2", 0.5), ("v1", "t2", "1/2", 0.5), ("v1", "t3", None, None),
