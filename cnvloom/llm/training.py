@@ -13,28 +13,41 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SHARD_ROWS = 12_000
 #: Pieces of a model that are averaged apart from each other.
 PIECES = 64
+#: Documents for each row of a shard up to which all of them may meet in the shard's place.
+UNLABELLED = 4
 
 
 def labelled_shards(docs: DataFrame, labels: DataFrame, label_col: str, usable: Column, id_col: str = "doc_id",
-                    text_col: str = "text", lang_col: str | None = None, shard_rows: int = SHARD_ROWS) -> DataFrame:
+                    text_col: str = "text", lang_col: str | None = None, shard_rows: int = SHARD_ROWS,
+                    value: Column | None = None) -> DataFrame:
     """``shard, text, lang, label`` of every labelled document, and the columns that ``in_order`` sorts by.
 
-    ``usable`` says which rows of ``labels`` may be learned from.
+    ``usable`` says which rows of ``labels`` may be learned from. ``value`` is a column of
+    ``docs`` to return as ``text`` instead of the text itself.
+
+    Texts and labels meet in the place where their shard is learned, so that each text
+    moves once. Where few texts are labelled, they meet in smaller parts, and only the
+    labelled ones move on to their shard.
     """
     picked = (labels.filter(usable & F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
               .dropDuplicates(["id"]))
     shards = max(1, -(-picked.count() // shard_rows))
     lang = F.col(lang_col) if lang_col else F.lit(None)
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), lang.cast("string").alias("lang"))
-    return texts.join(picked, "id").select(
-        F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard"), F.xxhash64("id").alias("place"), "id",
-        F.xxhash64("text").alias("print"), "text", "lang", "label")
+    texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("print"),
+                        (F.col(text_col) if value is None else value).alias("text"), lang.cast("string").alias("lang"), F.lit(True).alias("is_text"))
+    rows = texts.unionByName(picked.withColumn("is_text", F.lit(False)), allowMissingColumns=True).filter("id is not null")
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
+    together = docs.count() <= UNLABELLED * shards * shard_rows
+    rows = rows.repartitionById(shards, "shard") if together else rows.repartition("shard", "id")
+    told = rows.withColumn("label", F.max("label").over(Window.partitionBy("shard", "id")))
+    return told.filter("is_text and label is not null").select(
+        "shard", F.xxhash64("id").alias("place"), "id", "print", "text", "lang", "label")
 
 
 def in_order(shard: pa.Table) -> pa.Table:

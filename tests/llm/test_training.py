@@ -30,3 +30,16 @@ def test_no_labelled_text_is_left_out(spark):
     assert shards.count() == 25_000 and shards.select("shard").distinct().count() == 3
     rows = average_model(shards, lambda table: (np.array([table.num_rows]), np.array([1])))
     assert rows.tolist() == [pytest.approx(25_000 / 3)]
+
+
+@pytest.mark.parametrize("others, moves", [(0, 1), (60_000, 2)])
+def test_labelled_texts_move_once_to_their_shard(spark, others, moves):
+    from cnvloom.llm.training import labelled_shards
+
+    # Of many texts without a label only those with one move on.
+    docs = spark.range(1000 + others).selectExpr("id as doc_id", "concat('text ', id) as text")
+    shards = labelled_shards(docs, spark.range(1000).selectExpr("id as doc_id", "1 as label"), "label", F.lit(True), shard_rows=500)
+    learned = shards.groupBy("shard").applyInArrow(lambda table: table.select(["id", "text"]), "id long, text string")
+    plan = learned._jdf.queryExecution().executedPlan().toString()
+    assert sum("Exchange" in x and "(shard" in x for x in plan.splitlines()) == moves
+    assert {(r.id, r.text) for r in learned.collect()} == {(i, f"text {i}") for i in range(1000)}
