@@ -40,7 +40,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality of each document, learned from four of five folds of the labels."""
     docs, held_out = table(spark, data_dir, "documents"), fold("doc_id", 5) == 0
-    model = train_quality(docs, table(spark, data_dir, "labels"), ~held_out)
+    model = train_quality(docs.filter(~held_out), table(spark, data_dir, "labels"), ~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= ACCEPT).cast("int"))
 
@@ -84,7 +84,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     ``above_threshold`` applies the threshold calibrated for the document's language.
     """
     docs, held_out = table(spark, data_dir, "documents"), fold("doc_id", 4) == 2
-    model, thresholds = train_toxicity(docs, table(spark, data_dir, "labels"), ~held_out)
+    model, thresholds = train_toxicity(docs.filter(~held_out), table(spark, data_dir, "labels"), ~held_out)
     scored = docs.select("doc_id", "lang", held_out.alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= ACCEPT).cast("int").alias("predicted"),
                          above_threshold(F.col("score"), F.col("lang"), thresholds).alias("above_threshold"))

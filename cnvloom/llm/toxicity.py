@@ -128,19 +128,18 @@ def _best_threshold(score: np.ndarray, count: np.ndarray, hits: np.ndarray) -> f
     return float((score[order][at] + score[order][min(at + 1, len(score) - 1)]) / 2)
 
 
-def _rows(table: pa.Table) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """Words and label of each text of a shard, and which texts are held back to calibrate."""
-    texts, rows = T.utf8(table["text"]), []
-    for i, j in T.blocks(texts):
-        slots, size = _slots(texts[i:j])
-        rows += np.split(slots, np.cumsum(size)[:-1], axis=1)
-    return rows, np.array(table["label"].to_pylist()), np.arange(len(rows)) % 4 == 3
+def _held_back(table: pa.Table) -> np.ndarray:
+    """Which texts of an ordered shard are not learned from but kept to calibrate."""
+    return np.arange(table.num_rows) % 4 == 3
 
 
 def _fit(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """All numbers of the model learned from a shard, and the number of texts behind each."""
-    rows, labels, held = _rows(table)
-    rows, labels = [r for r, h in zip(rows, held) if not h], labels[~held]
+    table = table.filter(pa.array(~_held_back(table)))
+    texts, labels, rows = T.utf8(table["text"]), np.array(table["label"].to_pylist(), int), []
+    for i, j in T.blocks(texts):
+        slots, size = _slots(texts[i:j])
+        rows += np.split(slots, np.cumsum(size)[:-1], axis=1)
     model, seen = _new_model(rows, labels)
     _learn(model, rows, labels)
     weight = {k: np.full(v.shape, len(rows)) for k, v in model.items()} | {"table": np.repeat(seen, DIM)}
@@ -154,21 +153,34 @@ def _named(numbers: np.ndarray) -> dict:
     return {k: part.reshape(v.shape).copy() for (k, v), part in zip(start.items(), np.split(numbers, cuts))}
 
 
-def _held_margins(model: dict):
-    """Number of held back texts of a shard, and of toxic ones, by language and margin."""
-    def run(table: pa.Table) -> pa.Table:
-        table = in_order(table)
-        rows, labels, held = _rows(table)
-        own = np.flatnonzero(held)
-        margin = [float(_margin(model, rows[k], np.array([rows[k].shape[1]]))[0]) for k in own]
-        return pa.table({"lang": table["lang"].take(pa.array(own)), "step": pa.array(np.rint(np.clip(margin, -30, 30) / STEP).astype(np.int64)),
-                         "label": pa.array(labels[own].astype(np.int64))})
-    return run
+def _margins(column: pa.Array, model: dict) -> np.ndarray:
+    texts, out = T.utf8(column), [np.zeros(0)]
+    for i, j in T.blocks(texts, 1 << 20):
+        out.append(_margin(model, *_slots(texts[i:j])).astype(float))
+    return np.clip(np.concatenate(out), -30, 30)
+
+
+def _margin_step(text: Column, model: dict) -> Column:
+    """A text's margin in steps of ``STEP``."""
+    def step(column: pa.Array) -> pa.Array:
+        return pa.array(np.rint(_margins(column, model) / STEP).astype(np.int64))
+
+    step.__annotations__ = {"column": pa.Array, "return": pa.Array}
+    return F.arrow_udf(step, "long")(text)
+
+
+def _held_steps(table: pa.Table) -> pa.Table:
+    table = in_order(table)
+    held = table.filter(pa.array(_held_back(table)))
+    return pa.table({"lang": held["lang"], "step": held["text"], "label": held["label"].cast(pa.int64())})
 
 
 def _calibrate(model: dict, shards: DataFrame) -> dict:
-    """Scale the model's margins to probabilities, and return the thresholds by language."""
-    margins = shards.groupBy("shard").applyInArrow(_held_margins(model), "lang string, step long, label long")
+    """Scale the model's margins to probabilities, and return the thresholds by language.
+
+    ``shards`` has the texts' margins in place of the texts.
+    """
+    margins = shards.groupBy("shard").applyInArrow(_held_steps, "lang string, step long, label long")
     held = written(margins.groupBy("lang", "step").agg(F.count("*").alias("n"), F.sum("label").alias("hits")), "margins")
 
     def columns(rows: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -208,21 +220,21 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     Without any labelled text every score is 0.5 and so is the threshold.
     """
     usable = F.lit(True) if usable is None else usable
-    shards = labelled_shards(docs, labels, label_col, usable, lang_col=lang_col, shard_rows=shard_rows, **columns)
-    found = average_model(shards, _fit)
+    def shards(value: Column | None = None) -> DataFrame:
+        return labelled_shards(docs, labels, label_col, usable, lang_col=lang_col, shard_rows=shard_rows, value=value, **columns)
+
+    found = average_model(shards(), _fit)
     if found is None:
         return {k: v * 0 for k, v in _new_model([], np.zeros(0, int))[0].items()}, {None: 0.5}
     model = _named(found)
-    return model, _calibrate(model, shards)
+    # Texts are scored where they lie; only their margins move.
+    return model, _calibrate(model, shards(_margin_step(F.col(columns.get("text_col", "text")), model)))
 
 
 def toxicity_score(text: Column, model: dict) -> Column:
     """Probability that a text is toxic; null and empty texts have one too."""
     def score(column: pa.Array) -> pa.Array:
-        texts, out = T.utf8(column), [np.zeros(0)]
-        for i, j in T.blocks(texts, 1 << 20):
-            out.append(_margin(model, *_slots(texts[i:j])).astype(float))
-        return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(out), -30, 30))), pa.float64())
+        return pa.array(1 / (1 + np.exp(-_margins(column, model))), pa.float64())
 
     score.__annotations__ = {"column": pa.Array, "return": pa.Array}
     return F.arrow_udf(score, "double")(text)
